@@ -45,7 +45,7 @@ def build_panel(spark: SparkSession, folder: str, week_start_day: str = "monday"
 
 def cell_week_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the Monday-week panel and publish it as a new version of the panel table."""
-    path = S.out_path(spark, "cell_week_panel")
+    path = S.out_path(spark, "cell_week_panel", folder)
     version = write_table(build_panel(spark, folder), path)
     return spark.read.parquet(version)
 
@@ -57,7 +57,7 @@ def cell_week_panel_tuesday(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The published panel, building it first when none is stored yet."""
-    path = S.out_path(spark, "cell_week_panel")
+    path = S.out_path(spark, "cell_week_panel", folder)
     try:
         return read_table(spark, path)
     except FileNotFoundError:
@@ -115,7 +115,7 @@ def incident_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per cleaning reason; the rejected and flagged rows are written with their reason."""
     raw = S.incidents_raw(spark, folder)
     flagged = C.quarantine_reasons(raw, S.TZ).cache()
-    write_table(flagged.filter(F.col("reason") != "ok"), S.out_path(spark, "incident_quarantine"))
+    write_table(flagged.filter(F.col("reason") != "ok"), S.out_path(spark, "incident_quarantine", folder))
     return C.quarantine_summary(flagged, raw.columns)
 
 

@@ -59,14 +59,14 @@ def heat_layer(spark: SparkSession, folder: str, days: int = S.LOOKBACK_DAYS, mi
 
 def publish_layer(spark: SparkSession, layer: DataFrame, name: str, props: list[str], order, props_rename=None) -> DataFrame:
     """Store a layer as Parquet, write its GeoJSON from the stored copy, and return the stored copy."""
-    version = write_table(layer, S.out_path(spark, name + "_table"))
+    version = write_table(layer, S.out_path(spark, name + "_table", folder))
     stored = spark.read.parquet(version)
     feats = stored
     names = list(props)
     if props_rename:
         feats = stored.withColumns({new: F.col(old) for old, new in props_rename.items()})
         names = [props_rename.get(p, p) for p in props]
-    write_geojson(feats, S.out_path(spark, name), names, order_by=order)
+    write_geojson(feats, S.out_path(spark, name, folder), names, order_by=order)
     return stored
 
 
@@ -142,7 +142,7 @@ def emerging_layer(spark: SparkSession, folder: str) -> DataFrame:
     layer = emerging_layer_frame(lab, anchor)
     props = [c for c in EMERGING_COLUMNS if c != "geometry"]
     stored = publish_layer(spark, layer, "emerging_layer", props, [F.col("cell")], props_rename={"cell": "h3"})
-    write_table(E.label_counts(stored), S.out_path(spark, "emerging_label_counts"))
+    write_table(E.label_counts(stored), S.out_path(spark, "emerging_label_counts", folder))
     return stored
 
 

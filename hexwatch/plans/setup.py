@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hexwatch.functions.grid import DEFAULT_GRID
@@ -64,6 +66,13 @@ def segments(spark: SparkSession, folder: str) -> DataFrame:
     return read_segments(spark, table_path(folder, SEGMENTS))
 
 
-def out_path(spark: SparkSession, name: str) -> str:
-    """Stable output location of a job's table or layer."""
-    return f"{output_root(spark)}/{name}"
+def out_path(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """Stable output location of a job's table or layer.
+
+    Outputs derived from an input folder live under a key of that folder, so
+    stored state built from one dataset is never mixed with another's.
+    """
+    if folder is None:
+        return f"{output_root(spark)}/{name}"
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{key}/{name}"

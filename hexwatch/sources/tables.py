@@ -99,7 +99,7 @@ def write_geojson(
     layer: DataFrame,
     path: str,
     property_cols: list[str],
-    order_by: list[Column] | None = None,
+    order_by: list[Column] | None = None,  # ascending sort keys; negate a number for descending
     geometry_col: str = "geometry",
 ) -> str:
     """Write a layer as one EPSG:4326 GeoJSON FeatureCollection file.
