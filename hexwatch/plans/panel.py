@@ -54,10 +54,11 @@ def cell_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 def heat_layer(spark: SparkSession, folder: str, days: int = S.LOOKBACK_DAYS, min_count: int = 1) -> DataFrame:
     """The heat layer of the stored panel, published as a GeoJSON FeatureCollection."""
     layer = H.heat_layer(clean_panel(spark, folder), days=days, min_count=min_count, grid=S.GRID)
-    return publish_layer(spark, layer, "heat_layer", ["cell", "count_90d"], [F.col("cell")], props_rename={"cell": "h3"})
+    return publish_layer(spark, layer, "heat_layer", ["cell", "count_90d"], [F.col("cell")], {"cell": "h3"}, folder)
 
 
-def publish_layer(spark: SparkSession, layer: DataFrame, name: str, props: list[str], order, props_rename=None) -> DataFrame:
+def publish_layer(spark: SparkSession, layer: DataFrame, name: str, props: list[str], order, props_rename=None,
+                  folder: str | None = None) -> DataFrame:
     """Store a layer as Parquet, write its GeoJSON from the stored copy, and return the stored copy."""
     version = write_table(layer, S.out_path(spark, name + "_table", folder))
     stored = spark.read.parquet(version)
@@ -141,7 +142,7 @@ def emerging_layer(spark: SparkSession, folder: str) -> DataFrame:
     lab, anchor = labelled(spark, folder)
     layer = emerging_layer_frame(lab, anchor)
     props = [c for c in EMERGING_COLUMNS if c != "geometry"]
-    stored = publish_layer(spark, layer, "emerging_layer", props, [F.col("cell")], props_rename={"cell": "h3"})
+    stored = publish_layer(spark, layer, "emerging_layer", props, [F.col("cell")], {"cell": "h3"}, folder)
     write_table(E.label_counts(stored), S.out_path(spark, "emerging_label_counts", folder))
     return stored
 
