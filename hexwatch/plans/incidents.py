@@ -176,3 +176,107 @@ def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
         rows += [(name, role, chosen[role]) for role in C.ROLES]
     return spark.createDataFrame(rows, "table_name string, role string, column_name string")
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables registered as views, stating what
+# the jobs above return.  Tests run them beside the Spark jobs and compare the
+# results; times are returned as naive UTC timestamps.
+
+
+# Clean incidents: trimmed numeric coordinates, the date parsed in one of the
+# accepted layouts (an offset-bearing one converted to local time), and the
+# event instant as local midnight plus the clipped, truncated elapsed hour.
+CLEAN_INCIDENTS_CTE = """
+clean_incidents AS (
+  WITH typed AS (
+    SELECT EVENT_UNIQUE_ID AS event_id,
+           TRY_CAST(trim(LAT_WGS84) AS DOUBLE) AS lat,
+           TRY_CAST(trim(LONG_WGS84) AS DOUBLE) AS lon,
+           coalesce(
+             try_strptime(OCC_DATE, '%Y-%m-%d'), try_strptime(OCC_DATE, '%Y/%m/%d'),
+             try_strptime(OCC_DATE, '%Y-%m-%d %H:%M:%S'), try_strptime(OCC_DATE, '%m/%d/%Y %I:%M:%S %p')
+           ) AS naive,
+           try_strptime(OCC_DATE, '%Y-%m-%dT%H:%M:%S%z') AS zoned,
+           OCC_HOUR AS hour,
+           MCI_CATEGORY AS category
+    FROM mci_incidents
+  ), dated AS (
+    SELECT *, coalesce(CAST(naive AS DATE), CAST(timezone('America/Toronto', zoned) AS DATE)) AS local_date,
+           CASE WHEN hour IS NULL OR isnan(hour) THEN 0
+                ELSE CAST(floor(least(greatest(hour, 0.0), 23.0)) AS BIGINT) END AS h
+    FROM typed
+  )
+  SELECT event_id, lat, lon,
+         timezone('UTC', timezone('America/Toronto', CAST(local_date AS TIMESTAMP)) + to_hours(h)) AS dt,
+         category
+  FROM dated
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND local_date IS NOT NULL
+)"""
+
+# Axial cell coordinates (q, r) of clean incidents on the regional grid.
+CELLS_CTE = """
+planar AS (
+  SELECT *, 6371000.0 * radians(lon - (-79.4)) * cos(radians(43.7)) AS x,
+         6371000.0 * (sin(radians(lat)) - sin(radians(43.7))) / cos(radians(43.7)) AS y
+  FROM clean_incidents
+), frac AS (
+  SELECT *, (sqrt(3.0) * x - y) / (3.0 * 201.0) AS qf, 2.0 * y / (3.0 * 201.0) AS rf FROM planar
+), rounded AS (
+  SELECT *, floor(qf + 0.5) AS rq, floor(rf + 0.5) AS rr, floor(-qf - rf + 0.5) AS rw FROM frac
+), errs AS (
+  SELECT *, abs(rq - qf) AS dq, abs(rr - rf) AS dr, abs(rw - (-qf - rf)) AS dw FROM rounded
+), cells AS (
+  SELECT event_id, lat, lon, dt, category,
+         CAST(CASE WHEN dq >= dr AND dq >= dw THEN -rr - rw ELSE rq END AS BIGINT) AS q,
+         CAST(CASE WHEN NOT (dq >= dr AND dq >= dw) AND dr >= dw THEN -rq - rw ELSE rr END AS BIGINT) AS r
+  FROM errs
+), celled AS (
+  SELECT *, '9:' || CAST(q AS VARCHAR) || ':' || CAST(r AS VARCHAR) AS cell FROM cells
+)"""
+
+CLEAN_INCIDENTS_SQL = f"WITH {CLEAN_INCIDENTS_CTE}\nSELECT event_id, lat, lon, dt, category FROM clean_incidents"
+
+INCIDENTS_PER_CELL_SQL = f"""WITH {CLEAN_INCIDENTS_CTE}, {CELLS_CTE}
+SELECT cell, count(*) AS incidents FROM celled GROUP BY cell"""
+
+
+def _weekly_panel_sql(days_back_from_monday: int) -> str:
+    week_first = f"local_date - CAST((isodow(local_date) - 1 - {days_back_from_monday} + 7) % 7 AS INTEGER)"
+    return f"""WITH {CLEAN_INCIDENTS_CTE}, {CELLS_CTE}, weeks AS (
+  SELECT cell, CAST(timezone('America/Toronto', timezone('UTC', dt)) AS DATE) AS local_date FROM celled
+)
+SELECT cell, timezone('UTC', timezone('America/Toronto', CAST({week_first} AS TIMESTAMP))) AS week_start,
+       count(*) AS count
+FROM weeks GROUP BY ALL"""
+
+
+# Incidents per cell and Monday week (local midnight of the Monday as an instant).
+CELL_WEEK_PANEL_SQL = _weekly_panel_sql(0)
+# The same with weeks starting on Tuesday.
+CELL_WEEK_PANEL_TUESDAY_SQL = _weekly_panel_sql(1)
+
+INCIDENT_TIME_EXTENT_SQL = f"""WITH {CLEAN_INCIDENTS_CTE}
+SELECT min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS incidents FROM clean_incidents"""
+
+# Clean incidents of the 90 days ending at the latest one, per category text.
+LOOKBACK_SLICE_SQL = f"""WITH {CLEAN_INCIDENTS_CTE}
+SELECT category, count(*) AS rows FROM clean_incidents
+WHERE dt >= (SELECT max(dt) FROM clean_incidents) - INTERVAL 90 DAY
+GROUP BY category"""
+
+# Clean incidents whose category matches 'theft' ignoring case, per category text.
+CATEGORY_FILTER_SQL = f"""WITH {CLEAN_INCIDENTS_CTE}
+SELECT category, count(*) AS rows FROM clean_incidents
+WHERE category IS NOT NULL AND regexp_matches(category, 'theft', 'i')
+GROUP BY category"""
+
+# The 20 cells with most incidents in the 90 days of weeks ending at the latest week.
+TOP_HEAT_CELLS_SQL = f"""WITH panel AS ({CELL_WEEK_PANEL_SQL}), counts AS (
+  SELECT cell, sum(count) AS count_90d FROM panel
+  WHERE week_start >= (SELECT max(week_start) FROM panel) - INTERVAL 90 DAY GROUP BY cell
+)
+SELECT CAST(row_number() OVER (ORDER BY count_90d DESC, cell) AS INTEGER) AS rank, cell,
+       CAST(count_90d AS BIGINT) AS count_90d
+FROM counts WHERE count_90d >= 1 ORDER BY count_90d DESC, cell LIMIT 20"""

@@ -186,3 +186,80 @@ def streaks(hist: DataFrame) -> DataFrame:
         F.max("anchor_week").alias("last_week"),
         F.count(F.lit(1)).cast("int").alias("weeks"),
     ).drop("_run")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables registered as views, stating what
+# the jobs above return; tests compare them with the jobs.
+
+# Complete rows of the stored panel, columns found by name in any letter case.
+PANEL_CTE = """
+panel AS (
+  SELECT H3 AS cell, Week_Start AS ws, "Count" AS c FROM hex_week_panel
+  WHERE H3 IS NOT NULL AND Week_Start IS NOT NULL AND "Count" IS NOT NULL
+)"""
+
+# Merged cell-weeks with a flag for ids of the regional grid.
+PANEL_READ_VALIDATE_SQL = f"""WITH {PANEL_CTE}
+SELECT cell, timezone('UTC', ws) AS week_start, CAST(sum(c) AS BIGINT) AS count,
+       regexp_full_match(cell, '9:-?[0-9]+:-?[0-9]+') AS valid
+FROM panel GROUP BY cell, ws"""
+
+# Counts per cell over the 30, 90 and 365 days before the latest week start.
+HEAT_WINDOWS_SQL = f"""WITH {PANEL_CTE}, latest AS (SELECT max(ws) AS as_of FROM panel),
+windows(days) AS (VALUES (30), (90), (365))
+SELECT CAST(days AS INTEGER) AS days, cell, CAST(sum(c) AS BIGINT) AS count
+FROM panel, latest, windows
+WHERE epoch_us(ws) >= epoch_us(as_of) - days * 86400000000
+GROUP BY days, cell HAVING sum(c) >= 1"""
+
+# Per-cell statistics of the 4 recent and 12 baseline weeks (by local calendar days
+# before the latest week), missing weeks counted as zero.
+WINDOW_STATS_CTE = f"""{PANEL_CTE}, merged AS (
+  SELECT cell, ws, sum(c) AS c FROM panel GROUP BY cell, ws
+), aged AS (
+  SELECT merged.*, date_diff('day', CAST(timezone('America/Toronto', ws) AS DATE),
+                             CAST(timezone('America/Toronto', (SELECT max(ws) FROM panel)) AS DATE)) AS age
+  FROM merged
+), sums AS (
+  SELECT cell,
+         CAST(coalesce(sum(c) FILTER (WHERE age >= 28 AND age < 112), 0) AS BIGINT) AS baseline_sum,
+         CAST(count(*) FILTER (WHERE age >= 28 AND age < 112) AS INTEGER) AS baseline_weeks,
+         CAST(coalesce(sum(c * c) FILTER (WHERE age >= 28 AND age < 112), 0) AS DOUBLE) AS sumsq,
+         CAST(coalesce(sum(c) FILTER (WHERE age >= 0 AND age < 28), 0) AS BIGINT) AS recent_sum,
+         CAST(count(*) FILTER (WHERE age >= 0 AND age < 28) AS INTEGER) AS recent_weeks
+  FROM aged GROUP BY cell
+), means AS (
+  SELECT *, baseline_sum / 12.0 AS baseline_mean, recent_sum / 4.0 AS recent_mean FROM sums
+), stats AS (
+  SELECT cell, baseline_sum, baseline_weeks, baseline_mean,
+         sqrt(greatest(sumsq / 12.0 - baseline_mean * baseline_mean, 0.0)) AS baseline_std,
+         recent_sum, recent_weeks, recent_mean, recent_mean - baseline_mean AS delta
+  FROM means
+), scored AS (
+  SELECT *, delta / (baseline_std + 1e-6) AS z FROM stats
+)"""
+
+BASELINE_RECENT_STATS_SQL = f"""WITH {WINDOW_STATS_CTE}
+SELECT cell, baseline_sum, baseline_weeks, baseline_mean, baseline_std,
+       recent_sum, recent_weeks, recent_mean, delta, z
+FROM scored"""
+
+# Linearly interpolated 75th percentile of baseline means over all cells.
+BASELINE_Q75_SQL = f"""WITH {WINDOW_STATS_CTE}
+SELECT quantile_cont(baseline_mean, 0.75) AS q75, count(*) AS cells FROM scored"""
+
+# Cells per emerging label, first matching rule wins, unlabelled cells as 'None'.
+HOTSPOT_LABEL_COUNTS_SQL = f"""WITH {WINDOW_STATS_CTE},
+threshold AS (SELECT quantile_cont(baseline_mean, 0.75) AS q75 FROM scored),
+labelled AS (
+  SELECT CASE
+    WHEN baseline_sum <= 0 AND recent_sum >= 2 THEN 'New'
+    WHEN recent_sum >= 2 AND z >= 1.0 THEN 'Intensifying'
+    WHEN baseline_sum > 0 AND baseline_mean >= q75 AND recent_mean >= greatest(q75, 0.9 * baseline_mean)
+      THEN 'Persistent'
+    ELSE 'None' END AS label
+  FROM scored, threshold
+)
+SELECT label, count(*) AS cells FROM labelled GROUP BY label"""
