@@ -55,3 +55,58 @@ def coverage_counts(recent: DataFrame, grid: G.HexGrid = G.DEFAULT_GRID, k: int
     spread = expand_disk(own, k)
     cov = spread.groupBy(*by, "q", "r").agg(F.sum("n").cast("long").alias("coverage"))
     return cov.select(*by, G.cell_id(F.col("q"), F.col("r"), grid).alias("cell"), "coverage")
+
+
+WEEK_S = 7 * 86400
+
+
+def attention_backtest(clean: DataFrame, grid: G.HexGrid = G.DEFAULT_GRID, tz: str = "America/Toronto",
+                       weeks: int = 52, recent_days: int = 14, next_days: int = 7, k: int = 1) -> DataFrame:
+    """How well the attention cells of the days before each week anticipate that week.
+
+    For each local Monday week start W of the ``weeks`` weeks ending with the
+    week of the latest incident: cells covered (k-disk) by the incidents of
+    ``[W - recent_days, W)``, the incidents of ``[W, W + next_days)`` and how
+    many of those fall in a covered cell.  Returns ``week_start,
+    next_incidents, hits, covered_cells`` with one row per week.
+
+    Each point is matched to its few candidate weeks by index arithmetic and
+    an equi-join with the small week table (``weeks`` rows), never a range
+    join; copies at one place and time are counted once with a weight, so a
+    hot intersection costs one row per distinct time.
+    """
+    from hexwatch.functions import timefn
+
+    spark = clean.sparkSession
+    last = latest_micros(clean, "dt")
+    schema = "week_start timestamp, next_incidents bigint, hits bigint, covered_cells bigint"
+    if last is None:
+        return spark.createDataFrame([], schema)
+    monday = timefn.week_start_date(timefn.local_date(instant_literal(last), tz))
+    week_table = spark.range(weeks).select(
+        F.col("id").cast("int").alias("j"),
+        timefn.local_midnight(F.date_sub(monday, F.col("id").cast("int") * 7), tz).alias("week_start"),
+    ).withColumn("w", F.unix_seconds("week_start"))
+    w0 = week_table.filter(F.col("j") == 0).select("w").first()["w"]
+    a = G.axial(F.col("lat"), F.col("lon"), grid)
+    pts = clean.select(F.unix_seconds("dt").alias("t"), a["q"].alias("q"), a["r"].alias("r"))
+    pts = pts.groupBy("q", "r", "t").agg(F.count(F.lit(1)).alias("n"))
+    base = F.floor((F.lit(w0) - F.col("t")) / F.lit(WEEK_S)).cast("int")
+    span = recent_days // 7 + 2
+    cand = pts.withColumn("j", F.explode(F.sequence(base - span, base + 2))).filter(
+        (F.col("j") >= 0) & (F.col("j") < weeks)
+    )
+    tagged = cand.join(F.broadcast(week_table.select("j", "w")), "j")
+    t, w = F.col("t"), F.col("w")
+    prior = tagged.filter((t >= w - recent_days * 86400) & (t < w))
+    nxt = tagged.filter((t >= w) & (t < w + next_days * 86400)).groupBy("j", "q", "r").agg(F.sum("n").alias("n"))
+    own = prior.groupBy("j", "q", "r").agg(F.sum("n").alias("n"))
+    covered = expand_disk(own, k).select("j", "q", "r").distinct()
+    hits = nxt.join(covered, ["j", "q", "r"]).groupBy("j").agg(F.sum("n").alias("hits"))
+    next_counts = nxt.groupBy("j").agg(F.sum("n").alias("next_incidents"))
+    cells = covered.groupBy("j").agg(F.count(F.lit(1)).alias("covered_cells"))
+    out = week_table.join(next_counts, "j", "left").join(hits, "j", "left").join(cells, "j", "left")
+    return out.select(
+        "week_start",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("next_incidents", "hits", "covered_cells")],
+    )
