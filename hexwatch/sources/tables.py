@@ -95,33 +95,56 @@ def feature_json(layer: DataFrame, property_cols: list[str], geometry_col: str =
     return layer.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"), *layer.columns)
 
 
+COLLECTION_HEAD = '{"type":"FeatureCollection","crs":{"type":"name","properties":{"name":"EPSG:4326"}},"features":['
+COLLECTION_TAIL = "]}"
+
+
+def write_feature_collection(
+    features: DataFrame,
+    path: str,
+    order_by: list[Column],
+    group_by: list[str] | None = None,
+) -> str:
+    """Write ``feature`` texts as FeatureCollection files, in parallel and in order.
+
+    The output is a folder (one sub-folder per ``group_by`` value) of part
+    files; concatenated in name order they form one FeatureCollection, with one
+    feature per line.  A range sort on ``(group, order_by)`` spreads the
+    features over tasks in key order, so no task, group or driver ever holds a
+    whole layer.  Only the first feature of a collection (the smallest key,
+    found by a grouped minimum) goes without a leading comma.  ``order_by``
+    should identify a feature; the feature text breaks remaining ties.
+    """
+    group_by = list(group_by or [])
+    keys = [k.alias(f"k{i}") for i, k in enumerate(order_by)] + [F.col("feature").alias("kf")]
+    keyed = features.select(*group_by, F.struct(*keys).alias("_key"), "feature")
+    first = keyed.groupBy(*group_by).agg(F.min("_key").alias("_first"))
+    body = keyed.join(first, group_by) if group_by else keyed.crossJoin(first)
+    line = F.when(F.col("_key") == F.col("_first"), F.col("feature")).otherwise(F.concat(F.lit(","), F.col("feature")))
+    null_key = F.lit(None).cast(keyed.schema["_key"].dataType)
+    rows = body.select(*group_by, F.lit(1).alias("_part"), "_key", line.alias("value")).unionByName(
+        first.select(*group_by, F.lit(0).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_HEAD).alias("value"))
+    ).unionByName(
+        first.select(*group_by, F.lit(2).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_TAIL).alias("value"))
+    )
+    ordered = rows.orderBy(*group_by, "_part", "_key").select(*group_by, "value")
+    return write_table(ordered, path, fmt="text", partition_by=group_by or None)
+
+
 def write_geojson(
     layer: DataFrame,
     path: str,
     property_cols: list[str],
-    order_by: list[Column] | None = None,  # ascending sort keys; negate a number for descending
+    order_by: list[Column] | None = None,
     geometry_col: str = "geometry",
 ) -> str:
-    """Write a layer as one EPSG:4326 GeoJSON FeatureCollection file.
+    """Write a layer as an EPSG:4326 GeoJSON FeatureCollection (see ``write_feature_collection``).
 
-    Features are rendered in parallel; the collection is assembled in feature
-    order and written as a single text file.  A layer has at most one row per
-    grid cell, so its size is bounded by the mapped area, not by the incident
-    volume.  Returns the committed version folder.
+    ``order_by`` lists ascending sort keys (negate a number for descending);
+    returns the committed version folder.
     """
     feats = feature_json(layer, property_cols, geometry_col)
-    keys = order_by or [F.monotonically_increasing_id()]
-    keyed = feats.select(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).alias("key"), "feature")
-    collection = keyed.agg(
-        F.array_sort(F.collect_list(F.struct("key", "feature"))).alias("items")
-    ).select(
-        F.concat(
-            F.lit('{"type":"FeatureCollection","crs":{"type":"name","properties":{"name":"EPSG:4326"}},"features":['),
-            F.coalesce(F.array_join(F.transform("items", lambda x: x["feature"]), ","), F.lit("")),
-            F.lit("]}"),
-        ).alias("value")
-    )
-    return write_table(collection.coalesce(1), path, fmt="text")
+    return write_feature_collection(feats, path, order_by or [F.col("feature")])
 
 
 GEOJSON_FEATURE_TYPE = (
@@ -130,8 +153,18 @@ GEOJSON_FEATURE_TYPE = (
 )
 
 
-def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Read a FeatureCollection file (or folder of them) into one row per feature."""
-    schema = f"type string, features array<{GEOJSON_FEATURE_TYPE}>"
-    doc = spark.read.schema(schema).option("multiLine", "true").json(path)
-    return doc.select(F.explode("features").alias("f")).select("f.*")
+def read_geojson(spark: SparkSession, path: str, single_document: bool = False) -> DataFrame:
+    """Read FeatureCollections into one row per feature.
+
+    By default the folder layout of ``write_feature_collection`` is read line
+    by line, in parallel.  ``single_document=True`` reads files that each hold
+    one whole FeatureCollection in any layout (one task per file).
+    """
+    if single_document:
+        schema = f"type string, features array<{GEOJSON_FEATURE_TYPE}>"
+        doc = spark.read.schema(schema).option("multiLine", "true").json(path)
+        return doc.select(F.explode("features").alias("f")).select("f.*")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    text = F.regexp_replace(F.trim(F.col("value")), "^,", "")
+    feats = lines.select(text.alias("t")).filter(F.col("t").startswith('{"type":"Feature"'))
+    return feats.select(F.from_json("t", GEOJSON_FEATURE_TYPE).alias("f")).select("f.*")
