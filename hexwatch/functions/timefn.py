@@ -62,6 +62,17 @@ def add_seconds(instant, seconds) -> Column:
     return F.timestamp_seconds(F.unix_seconds(_c(instant)) + seconds)
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` once (a lambda over a one-element array).
+
+    Catalyst inlines a projected column into every expression that uses it,
+    including filters pushed below the projection; a lambda variable is never
+    inlined, so an expression that uses a costly value many times stays
+    linear in size.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def resolve_wall(wall, tz: str) -> Column:
     """Struct ``(instant, status)`` for a naive wall time in zone tz.
 
@@ -73,38 +84,53 @@ def resolve_wall(wall, tz: str) -> Column:
     earlier-offset candidate to the gap length, which is exact for zones whose
     transitions fall on whole multiples of their gap (all North American zones).
     """
-    wall = _c(wall)
-    ws = F.unix_seconds(wall)
-    guess = F.to_utc_timestamp(wall, tz)
-    gs = F.unix_seconds(guess)
-    off_before = utc_offset_s(F.timestamp_seconds(gs - DAY_S), tz)
-    off_after = utc_offset_s(F.timestamp_seconds(gs + DAY_S), tz)
-    c1 = ws - off_before
-    c2 = ws - off_after
-    back1 = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(c1), tz)) == ws
-    back2 = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(c2), tz)) == ws
-    gap = F.abs(off_after - off_before)
-    frac = F.unix_micros(wall) - ws * 1000000
-    gap_end = F.floor(c1 / gap) * gap
-    same = off_before == off_after
-    inst_s = (
-        F.when(same, gs)
-        .when(back1 & back2, F.lit(None).cast("long"))
-        .when(back1, c1)
-        .when(back2, c2)
-        .otherwise(gap_end)
-    )
-    instant = F.when(
-        inst_s.isNotNull(),
-        F.timestamp_micros(inst_s * 1000000 + F.when(same | back1 | back2, frac).otherwise(F.lit(0))),
-    )
-    status = (
-        F.when(same, "ok")
-        .when(back1 & back2, "ambiguous")
-        .when(back1 | back2, "ok")
-        .otherwise("shifted")
-    )
-    return F.when(wall.isNotNull(), F.struct(instant.alias("instant"), status.alias("status")))
+
+    def on_wall(w: Column) -> Column:
+        ws = F.unix_seconds(w)
+        gs = F.unix_seconds(F.to_utc_timestamp(w, tz))
+        parts = F.struct(
+            ws.alias("ws"),
+            gs.alias("gs"),
+            (F.unix_micros(w) - ws * 1000000).alias("frac"),
+            utc_offset_s(F.timestamp_seconds(gs - DAY_S), tz).alias("ob"),
+            utc_offset_s(F.timestamp_seconds(gs + DAY_S), tz).alias("oa"),
+        )
+        return F.when(w.isNotNull(), let(parts, on_parts))
+
+    def on_parts(v: Column) -> Column:
+        ws, gs, ob, oa = v["ws"], v["gs"], v["ob"], v["oa"]
+        c1, c2 = ws - ob, ws - oa
+        back1 = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(c1), tz)) == ws
+        back2 = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(c2), tz)) == ws
+        gap = F.abs(oa - ob)
+        same = ob == oa
+        inst_s = (
+            F.when(same, gs)
+            .when(back1 & back2, F.lit(None).cast("long"))
+            .when(back1, c1)
+            .when(back2, c2)
+            .otherwise(F.floor(c1 / gap) * gap)
+        )
+        exact = same | back1 | back2
+        instant = F.timestamp_micros(inst_s * 1000000 + F.when(exact, v["frac"]).otherwise(F.lit(0)))
+        status = (
+            F.when(same, "ok")
+            .when(back1 & back2, "ambiguous")
+            .when(back1 | back2, "ok")
+            .otherwise("shifted")
+        )
+        return F.struct(F.when(inst_s.isNotNull(), instant).alias("instant"), status.alias("status"))
+
+    return let(_c(wall), on_wall)
+
+
+def with_wall_instant(df, wall, tz: str, instant: str, status: str | None = None):
+    """Add the instant (and optionally the status) of ``resolve_wall`` as columns."""
+    df = df.withColumn(f"_rw_{instant}", resolve_wall(wall, tz))
+    cols = {instant: F.col(f"_rw_{instant}.instant")}
+    if status is not None:
+        cols[status] = F.col(f"_rw_{instant}.status")
+    return df.withColumns(cols).drop(f"_rw_{instant}")
 
 
 def wall_to_instant(wall, tz: str) -> Column:

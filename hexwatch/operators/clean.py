@@ -139,8 +139,8 @@ def prepare(raw: DataFrame, tz: str = timefn.DEFAULT_TZ, id_col: str | None = "E
     return Prepared(df, roles)
 
 
-def event_time(p: Prepared, tz: str = timefn.DEFAULT_TZ, floor: str = "day") -> Column:
-    """Event instant built from the date and the time role.
+def with_event_time(p: Prepared, tz: str = timefn.DEFAULT_TZ, floor: str = "day", out: str = "_dt") -> DataFrame:
+    """The prepared rows with the event instant added as column ``out``.
 
     * numeric time: elapsed hours after local midnight (clipped 0..23);
     * text time: joined to the date by a space and parsed as a local clock;
@@ -148,22 +148,24 @@ def event_time(p: Prepared, tz: str = timefn.DEFAULT_TZ, floor: str = "day") ->
     """
     tcol = p.roles.get("time")
     if hour_based(p):
-        return timefn.elapsed_hours_after_midnight(F.col("_date"), F.col(tcol), tz)
+        return p.df.withColumn(out, timefn.elapsed_hours_after_midnight(F.col("_date"), F.col(tcol), tz))
     if tcol is not None:
         text = F.concat(F.date_format(F.col("_date"), "yyyy-MM-dd"), F.lit(" "), F.col(tcol).cast("string"))
-        return timefn.wall_to_instant(timefn.parse_first(text, timefn.DATE_CLOCK_FORMATS), tz)
-    return date_only_time(tz, floor)
+        return timefn.with_wall_instant(p.df, timefn.parse_first(text, timefn.DATE_CLOCK_FORMATS), tz, out)
+    return with_date_only_time(p.df, tz, floor, out)
 
 
-def date_only_time(tz: str, floor: str = "day") -> Column:
-    """Event instant from the date alone: local midnight, or the value floored to the minute."""
+def with_date_only_time(df: DataFrame, tz: str, floor: str = "day", out: str = "_dt") -> DataFrame:
+    """Add the event instant from the date alone: local midnight, or the value floored to the minute."""
     if floor == "day":
-        return timefn.local_midnight(F.col("_date"), tz)
+        return df.withColumn(out, timefn.local_midnight(F.col("_date"), tz))
     if floor != "minute":
         raise ValueError("floor must be 'day' or 'minute'")
+    df = timefn.with_wall_instant(df, F.date_trunc("minute", F.col("_naive")), tz, "_naive_minute")
     zoned_min = F.date_trunc("minute", F.col("_zoned"))
-    naive_min = timefn.wall_to_instant(F.date_trunc("minute", F.col("_naive")), tz)
-    return F.when(F.col("_zoned").isNotNull(), zoned_min).otherwise(naive_min)
+    return df.withColumn(out, F.when(F.col("_zoned").isNotNull(), zoned_min).otherwise(F.col("_naive_minute"))).drop(
+        "_naive_minute"
+    )
 
 
 CLEAN_SCHEMA = T.StructType(
@@ -202,12 +204,12 @@ def clean_incidents(
             F.count_if(~F.col("_coord_ok")).alias("dropped_coordinates"),
             F.count_if(F.col("_coord_ok") & ~F.col("_date_ok")).alias("dropped_date"),
         )
-    dt = event_time(Prepared(df, p.roles), tz, floor)
-    out = df.filter(F.col("_coord_ok") & F.col("_date_ok")).select(
+    kept = Prepared(df.filter(F.col("_coord_ok") & F.col("_date_ok")), p.roles)
+    out = with_event_time(kept, tz, floor).select(
         F.col("_event_id").alias("event_id"),
         F.col("_lat").alias("lat"),
         F.col("_lon").alias("lon"),
-        dt.alias("dt"),
+        F.col("_dt").alias("dt"),
         F.col("_category").alias("category"),
     )
     if not hour_based(p):

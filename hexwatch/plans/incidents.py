@@ -104,11 +104,8 @@ def event_time_date_only(spark: SparkSession, folder: str) -> DataFrame:
     """Event times from the date alone: day floor (panel) and minute floor (near-repeat)."""
     p = C.prepare(S.incidents_raw(spark, folder), S.TZ)
     df = p.df.filter(F.col("_coord_ok") & F.col("_date_ok"))
-    return df.select(
-        F.col("_event_id").alias("event_id"),
-        C.date_only_time(S.TZ, "day").alias("day_dt"),
-        C.date_only_time(S.TZ, "minute").alias("minute_dt"),
-    ).filter(F.col("minute_dt").isNotNull())
+    df = C.with_date_only_time(C.with_date_only_time(df, S.TZ, "day", "day_dt"), S.TZ, "minute", "minute_dt")
+    return df.select(F.col("_event_id").alias("event_id"), "day_dt", "minute_dt").filter(F.col("minute_dt").isNotNull())
 
 
 def incident_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,12 +75,18 @@ def latest_bundle(spark: SparkSession, path: str) -> tuple[str | None, int]:
     return best, best_id
 
 
-def commit_bundle(spark: SparkSession, path: str, batch_id: int, frames: dict[str, DataFrame]) -> str:
-    """Write frames into a new bundle and mark it committed last."""
-    folder = f"{path.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+def new_bundle_folder(path: str, batch_id: int) -> str:
+    """A fresh, not yet committed bundle folder for a batch."""
+    return f"{path.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_bundle(spark: SparkSession, folder: str, batch_id: int, frames: dict[str, DataFrame]) -> str:
+    """Write the remaining frames into a bundle folder and mark it committed last."""
     for name, df in frames.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("errorifexists").json(f"{folder}/_commit")
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("errorifexists").json(
+        f"{folder}/_commit"
+    )
     return folder
 
 
@@ -135,17 +141,17 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
         return cell_week(placed, grid, tz).withColumn("count", F.col("count") * sign)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _, last = latest_bundle(spark, out)
+        folder, last = latest_bundle(spark, out)
         if batch_id <= last:
             return
-        state = read_bundle_part(spark, out, "state")
-        panel = read_bundle_part(spark, out, "panel")
-        seen = read_bundle_part(spark, out, "seen")
+        state = spark.read.parquet(f"{folder}/state") if folder else None
+        panel = spark.read.parquet(f"{folder}/panel") if folder else None
+        seen = spark.read.parquet(f"{folder}/seen") if folder else None
         cols = [c for c in FD.MESSAGE_COLUMNS if c != "description"]
-        batch = batch.select(*cols).cache()
+        batch = batch.select(*cols).persist()
         refs = batch.select("incident_ref").distinct()
         old = state.join(refs, "incident_ref", "left_semi") if state is not None else None
-        new = FD.fold_state(batch if old is None else old.unionByName(batch))
+        new = FD.fold_state(batch if old is None else old.unionByName(batch)).persist()
         untouched = state.join(refs, "incident_ref", "left_anti") if state is not None else None
         new_state = new if untouched is None else untouched.unionByName(new.select(*untouched.columns))
         delta = contribution(new, 1)
@@ -157,13 +163,15 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
         ids = batch.select("message_id", "received_at", "occurrence_date").dropDuplicates(["message_id"])
         fresh = ids.join(seen, "message_id", "left_anti") if seen is not None else ids
         new_seen = fresh if seen is None else seen.unionByName(fresh)
-        current = FD.placed_incidents(FD.current_incidents(new_state), tz)
-        recent = lookback(current, recent_days)
-        coverage = coverage_counts(recent, grid, k)
-        audit = FD.late_after_publication(new_seen, tz)
-        commit_bundle(spark, out, batch_id, {
-            "state": new_state, "panel": new_panel, "seen": new_seen, "coverage": coverage, "audit": audit,
-        })
+        target = new_bundle_folder(out, batch_id)
+        # Write the folded tables first, then derive coverage and audit from the written copies.
+        for name, df in (("state", new_state), ("panel", new_panel), ("seen", new_seen)):
+            df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        current = FD.placed_incidents(FD.current_incidents(spark.read.parquet(f"{target}/state")), tz)
+        coverage = coverage_counts(lookback(current, recent_days), grid, k)
+        audit = FD.late_after_publication(spark.read.parquet(f"{target}/seen"), tz)
+        commit_bundle(spark, target, batch_id, {"coverage": coverage, "audit": audit})
+        new.unpersist()
         batch.unpersist()
 
     stream = read_feed_stream(spark, landing, files_per_batch, glob)
