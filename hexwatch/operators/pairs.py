@@ -15,7 +15,7 @@ site instead of m(m - 1)/2 candidate pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexwatch.functions.geo import cartesian, haversine_m
@@ -104,6 +104,57 @@ def close_pairs(
     return out
 
 
+def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int, keys: list[str],
+                     pair_keys: list[str] | None = None) -> DataFrame:
+    """Pairs within ``time_s`` seconds, per ``keys``, from weighted time histograms.
+
+    ``hist`` holds ``keys..., g, t, h``: h rows of group g at second t (one
+    row per distinct (keys, g, t)).  Counted are pairs inside a group and,
+    when ``group_pairs`` (``keys..., ga, gb``, each unordered pair once) is
+    given, pairs across the two groups of every listed pair.  Group pairs are
+    keyed by ``pair_keys`` (default ``keys``), a prefix of ``keys`` when the
+    same pairs hold for every value of the remaining keys (e.g. replicates).
+
+    Nothing is enumerated pairwise.  Inside a group a range window sums the
+    rows of the next ``time_s`` seconds.  Across groups, each time ta of ga
+    asks for gb's running count at ta + time_s and at ta - time_s - 1: the
+    queries are merged into gb's ordered times and read the last running
+    count at or before them.  Work is linear in the distinct times of each
+    group and its neighbours, so a hot place costs its distinct times, not
+    their square.  Returns ``keys..., pairs`` for keys with at least one row.
+    """
+    w_ahead = Window.partitionBy(*keys, "g").orderBy("t").rangeBetween(1, time_s)
+    within = hist.withColumn("_ahead", F.coalesce(F.sum("h").over(w_ahead), F.lit(0))).select(
+        *keys, ((F.col("h") * (F.col("h") - 1) / 2) + F.col("h") * F.col("_ahead")).alias("c")
+    )
+    if group_pairs is None:
+        parts = within
+    else:
+        w_run = Window.partitionBy(*keys, "g").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        data = hist.select(
+            *keys, "g", "t", F.lit(0).alias("_q"), F.sum("h").over(w_run).alias("_cum"),
+            F.lit(None).cast("long").alias("_w"),
+        )
+        pk = keys if pair_keys is None else list(pair_keys)
+        gp = group_pairs.select(*pk, F.col("ga").alias("g"), "gb")
+        side = F.explode(F.array(
+            F.struct(F.lit(time_s).alias("d"), F.lit(1).alias("s")),
+            F.struct(F.lit(-time_s - 1).alias("d"), F.lit(-1).alias("s")),
+        ))
+        asks = hist.join(gp, [*pk, "g"]).select(*keys, F.col("gb").alias("g"), "t", "h", side.alias("_x")).select(
+            *keys, "g", (F.col("t") + F.col("_x.d")).alias("t"), F.lit(1).alias("_q"),
+            F.lit(None).cast("long").alias("_cum"), (F.col("h") * F.col("_x.s")).alias("_w"),
+        )
+        w_last = Window.partitionBy(*keys, "g").orderBy("t", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        looked = data.unionByName(asks).withColumn("_seen", F.last("_cum", ignorenulls=True).over(w_last))
+        cross = looked.filter(F.col("_q") == 1).select(
+            *keys, (F.col("_w") * F.coalesce(F.col("_seen"), F.lit(0))).alias("c")
+        )
+        parts = within.unionByName(cross)
+    total = F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("pairs")
+    return parts.groupBy(*keys).agg(total) if keys else parts.agg(total)
+
+
 def pair_count(
     points: DataFrame,
     distance_m: float | None,
@@ -113,29 +164,40 @@ def pair_count(
 ) -> DataFrame:
     """Number of unordered row pairs within the thresholds, per ``by`` group.
 
-    Rows at the same site (place, and time when a time threshold is used)
-    pair with each other; copies count.  Returns ``by..., pairs``; groups
-    with no pair are absent.
+    Rows at the same place (and second, with a time threshold) pair with each
+    other; copies count.  Places are merged into weighted sites and close
+    places found by the bucketed join; with a time threshold the pairs of each
+    close place pair are counted from time histograms by ``time_band_counts``.
+    Returns ``by..., pairs``; groups with no pair are absent (one row, 0 or
+    more, when ``by`` is empty).
     """
     by = list(by or [])
-    use_space = distance_m is not None
-    use_time = time_s is not None
-    keys = [*by] + (["lat", "lon"] if use_space else []) + ([t] if use_time else [])
-    s = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("w"))
-    if not use_space:
-        s = s.withColumns({"lat": F.lit(0.0), "lon": F.lit(0.0)})
-    within = s.groupBy(*by).agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("p")) if by else s.agg(
-        F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("p")
+    if time_s is None:
+        s = points.groupBy(*by, "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
+        within = s.select(*by, (F.col("w") * (F.col("w") - 1) / 2).alias("p"))
+        pairs = close_pairs(s, distance_m, None, by=by, order_cols=["lat", "lon"])
+        both = within.unionByName(pairs.select(*by, (F.col("w_a") * F.col("w_b")).alias("p")))
+        total = F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pairs")
+        out = both.groupBy(*by).agg(total) if by else both.agg(total)
+        return out.filter(F.col("pairs") > 0) if by else out
+    if distance_m is None:
+        hist = points.groupBy(*by, t).agg(F.count(F.lit(1)).alias("h")).select(
+            *by, F.lit(0).alias("g"), F.col(t).alias("t"), "h"
+        )
+        out = time_band_counts(hist, None, int(time_s), by)
+        return out.filter(F.col("pairs") > 0) if by else out
+    hist = points.groupBy(*by, "lat", "lon", t).agg(F.count(F.lit(1)).alias("h")).select(
+        *by, F.struct("lat", "lon").alias("g"), F.col(t).alias("t"), "h"
+    )
+    places = points.select(*by, "lat", "lon").distinct()
+    gp = close_pairs(places, distance_m, None, by=by, order_cols=["lat", "lon"]).select(
+        *by, F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon")).alias("ga"),
+        F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon")).alias("gb"),
     )
-    order = ["lat", "lon"] + ([t] if use_time else [])
-    cols = [*by, "lat", "lon"] + ([t] if use_time else []) + ["w"]
-    pairs = close_pairs(s.select(*cols), distance_m, time_s, by=by, order_cols=order, t=t)
-    cross_expr = F.sum(F.col("w_a") * F.col("w_b")).alias("p")
-    cross = pairs.groupBy(*by).agg(cross_expr) if by else pairs.agg(cross_expr)
-    both = within.unionByName(cross)
-    total = F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pairs")
-    out = both.groupBy(*by).agg(total) if by else both.agg(total)
-    return out.filter(F.col("pairs") > 0) if by else out
+    out = time_band_counts(hist, gp, int(time_s), by)
+    if not by:
+        return out
+    return out.filter(F.col("pairs") > 0)
 
 
 def pair_count_grid(points: DataFrame, distances: list[float], times_s: list[int], by: list[str] | None = None,
