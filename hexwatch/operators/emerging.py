@@ -124,7 +124,7 @@ def baseline_q75(stats: DataFrame, by: list[str] | None = None, q: float = 0.75)
 
 def classify(
     stats: DataFrame,
-    q75: DataFrame,
+    q75: DataFrame | float | None,
     by: list[str] | None = None,
     z_thresh: float = 1.0,
     new_min_recent: int = 2,
@@ -132,12 +132,18 @@ def classify(
 ) -> DataFrame:
     """Add ``label`` (first match wins) on unrounded statistics.
 
-    The threshold frame has one row per group, so the join is a broadcast of a
-    frame bounded by the number of groups.
+    Per group (``by``) the threshold frame has one row per group and is
+    joined by broadcast, bounded by the number of groups.  Without groups the
+    citywide threshold is one number: a frame is reduced to that scalar and
+    used as a literal.
     """
     by = list(by or [])
-    thr = q75.select(*by, F.col("q75").alias("_q75"))
-    df = stats.join(F.broadcast(thr), by) if by else stats.crossJoin(F.broadcast(thr))
+    if by:
+        thr = q75.select(*by, F.col("q75").alias("_q75"))
+        df = stats.join(F.broadcast(thr), by)
+    else:
+        value = q75.select("q75").first()["q75"] if isinstance(q75, DataFrame) else q75
+        df = stats.withColumn("_q75", F.lit(value).cast("double"))
     b_sum, r_sum = F.col("baseline_sum"), F.col("recent_sum")
     b_mean, r_mean, z, q = F.col("baseline_mean"), F.col("recent_mean"), F.col("z"), F.col("_q75")
     persistent = (b_mean >= q) & (r_mean >= F.greatest(q, F.lit(0.9) * b_mean))

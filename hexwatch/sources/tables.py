@@ -116,16 +116,19 @@ def write_feature_collection(
     should identify a feature; the feature text breaks remaining ties.
     """
     group_by = list(group_by or [])
+    grouping = group_by or ["_collection"]
     keys = [k.alias(f"k{i}") for i, k in enumerate(order_by)] + [F.col("feature").alias("kf")]
     keyed = features.select(*group_by, F.struct(*keys).alias("_key"), "feature")
-    first = keyed.groupBy(*group_by).agg(F.min("_key").alias("_first"))
-    body = keyed.join(first, group_by) if group_by else keyed.crossJoin(first)
+    if not group_by:
+        keyed = keyed.withColumn("_collection", F.lit(0))
+    first = keyed.groupBy(*grouping).agg(F.min("_key").alias("_first"))
+    body = keyed.join(first, grouping)
     line = F.when(F.col("_key") == F.col("_first"), F.col("feature")).otherwise(F.concat(F.lit(","), F.col("feature")))
     null_key = F.lit(None).cast(keyed.schema["_key"].dataType)
-    rows = body.select(*group_by, F.lit(1).alias("_part"), "_key", line.alias("value")).unionByName(
-        first.select(*group_by, F.lit(0).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_HEAD).alias("value"))
+    rows = body.select(*grouping, F.lit(1).alias("_part"), "_key", line.alias("value")).unionByName(
+        first.select(*grouping, F.lit(0).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_HEAD).alias("value"))
     ).unionByName(
-        first.select(*group_by, F.lit(2).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_TAIL).alias("value"))
+        first.select(*grouping, F.lit(2).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_TAIL).alias("value"))
     )
     ordered = rows.orderBy(*group_by, "_part", "_key").select(*group_by, "value")
     return write_table(ordered, path, fmt="text", partition_by=group_by or None)
