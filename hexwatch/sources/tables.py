@@ -112,23 +112,33 @@ def write_feature_collection(
     feature per line.  A range sort on ``(group, order_by)`` spreads the
     features over tasks in key order, so no task, group or driver ever holds a
     whole layer.  Only the first feature of a collection (the smallest key,
-    found by a grouped minimum) goes without a leading comma.  ``order_by``
+    found by a grouped minimum, or one scalar for a single collection) goes
+    without a leading comma.  ``order_by``
     should identify a feature; the feature text breaks remaining ties.
     """
     group_by = list(group_by or [])
-    grouping = group_by or ["_collection"]
     keys = [k.alias(f"k{i}") for i, k in enumerate(order_by)] + [F.col("feature").alias("kf")]
     keyed = features.select(*group_by, F.struct(*keys).alias("_key"), "feature")
-    if not group_by:
-        keyed = keyed.withColumn("_collection", F.lit(0))
-    first = keyed.groupBy(*grouping).agg(F.min("_key").alias("_first"))
-    body = keyed.join(first, grouping)
+    if group_by:
+        first = keyed.groupBy(*group_by).agg(F.min("_key").alias("_first"))
+        body = keyed.join(first, group_by)
+        ends = first.select(*group_by)
+    else:
+        # One collection: its first key is one value, attached as a literal.
+        smallest = keyed.agg(F.min("_key").alias("m")).first()["m"]
+        key_type = keyed.schema["_key"].dataType
+        first_key = (
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(smallest, key_type.fields)])
+            if smallest is not None else F.lit(None).cast(key_type)
+        )
+        body = keyed.withColumn("_first", first_key)
+        ends = keyed.sparkSession.range(1).select()
     line = F.when(F.col("_key") == F.col("_first"), F.col("feature")).otherwise(F.concat(F.lit(","), F.col("feature")))
     null_key = F.lit(None).cast(keyed.schema["_key"].dataType)
-    rows = body.select(*grouping, F.lit(1).alias("_part"), "_key", line.alias("value")).unionByName(
-        first.select(*grouping, F.lit(0).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_HEAD).alias("value"))
+    rows = body.select(*group_by, F.lit(1).alias("_part"), "_key", line.alias("value")).unionByName(
+        ends.select(*group_by, F.lit(0).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_HEAD).alias("value"))
     ).unionByName(
-        first.select(*grouping, F.lit(2).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_TAIL).alias("value"))
+        ends.select(*group_by, F.lit(2).alias("_part"), null_key.alias("_key"), F.lit(COLLECTION_TAIL).alias("value"))
     )
     ordered = rows.orderBy(*group_by, "_part", "_key").select(*group_by, "value")
     return write_table(ordered, path, fmt="text", partition_by=group_by or None)
