@@ -21,7 +21,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context).  Only when neither is
-    set, as in a local test session, a fresh folder is made and registered.
+    set and the session runs in local mode, as in tests, a fresh folder is
+    made and registered; on a cluster an unset folder is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,6 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder of the cluster")
         configured = tempfile.mkdtemp(prefix="hexwatch-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
