@@ -105,52 +105,83 @@ def close_pairs(
 
 
 def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int, keys: list[str],
-                     pair_keys: list[str] | None = None) -> DataFrame:
+                     pair_keys: list[str] | None = None, block_s: int | None = None) -> DataFrame:
     """Pairs within ``time_s`` seconds, per ``keys``, from weighted time histograms.
 
     ``hist`` holds ``keys..., g, t, h``: h rows of group g at second t (one
     row per distinct (keys, g, t)).  Counted are pairs inside a group and,
-    when ``group_pairs`` (``keys..., ga, gb``, each unordered pair once) is
-    given, pairs across the two groups of every listed pair.  Group pairs are
-    keyed by ``pair_keys`` (default ``keys``), a prefix of ``keys`` when the
-    same pairs hold for every value of the remaining keys (e.g. replicates).
-
-    Nothing is enumerated pairwise.  Inside a group a range window sums the
-    rows of the next ``time_s`` seconds.  Across groups, each time ta of ga
-    asks for gb's running count at ta + time_s and at ta - time_s - 1: the
-    queries are merged into gb's ordered times and read the last running
-    count at or before them.  Work is linear in the distinct times of each
-    group and its neighbours, so a hot place costs its distinct times, not
-    their square.  Returns ``keys..., pairs`` for keys with at least one row.
+    when ``group_pairs`` (``pair_keys..., ga, gb``, each unordered pair once)
+    is given, pairs across the two groups of every listed pair.
+    ``pair_keys`` (default ``keys``) is a prefix of ``keys`` when the same
+    pairs hold for every value of the remaining keys (e.g. replicates).
+
+    Nothing is enumerated pairwise.  Every count is a difference of running
+    counts C_g(x) = rows of g at or before second x: a time t of g adds
+    h (C_g(t + s) - C_g(t)) + h (h - 1) / 2 pairs inside g, and a time t of ga
+    adds h (C_gb(t + s) - C_gb(t - s - 1)) pairs across.  C is read by merging
+    the query points into g's ordered times.  Without ``block_s`` a window
+    holds one group's distinct seconds, which a bounded time window (such as a
+    lookback) bounds.  For unbounded spans, ``block_s`` splits each group's
+    time axis into blocks and adds the totals of earlier blocks, so every
+    window holds one block of one group (bounded by the block's distinct
+    seconds, however hot the place) or one group's block totals (bounded by
+    the span over the block length), at the price of a few more shuffles.
     """
-    w_ahead = Window.partitionBy(*keys, "g").orderBy("t").rangeBetween(1, time_s)
-    within = hist.withColumn("_ahead", F.coalesce(F.sum("h").over(w_ahead), F.lit(0))).select(
-        *keys, ((F.col("h") * (F.col("h") - 1) / 2) + F.col("h") * F.col("_ahead")).alias("c")
-    )
-    if group_pairs is None:
-        parts = within
-    else:
-        w_run = Window.partitionBy(*keys, "g").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        data = hist.select(
-            *keys, "g", "t", F.lit(0).alias("_q"), F.sum("h").over(w_run).alias("_cum"),
-            F.lit(None).cast("long").alias("_w"),
-        )
+    keys = list(keys)
+    blocked = block_s is not None
+    block = max(int(block_s), 1) if blocked else 1
+    data = hist.withColumn("_blk", F.floor(F.col("t") / block) if blocked else F.lit(0).cast("long"))
+    w_in = Window.partitionBy(*keys, "g", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = data.withColumn("_cum", F.sum("h").over(w_in))
+
+    ask_self = F.explode(F.array(
+        F.struct(F.lit(time_s).alias("d"), F.lit(1).alias("s")),
+        F.struct(F.lit(0).alias("d"), F.lit(-1).alias("s")),
+    ))
+    asks = hist.select(*keys, "g", "t", "h", ask_self.alias("_x"))
+    if group_pairs is not None:
         pk = keys if pair_keys is None else list(pair_keys)
         gp = group_pairs.select(*pk, F.col("ga").alias("g"), "gb")
-        side = F.explode(F.array(
+        ask_other = F.explode(F.array(
             F.struct(F.lit(time_s).alias("d"), F.lit(1).alias("s")),
             F.struct(F.lit(-time_s - 1).alias("d"), F.lit(-1).alias("s")),
         ))
-        asks = hist.join(gp, [*pk, "g"]).select(*keys, F.col("gb").alias("g"), "t", "h", side.alias("_x")).select(
-            *keys, "g", (F.col("t") + F.col("_x.d")).alias("t"), F.lit(1).alias("_q"),
-            F.lit(None).cast("long").alias("_cum"), (F.col("h") * F.col("_x.s")).alias("_w"),
-        )
-        w_last = Window.partitionBy(*keys, "g").orderBy("t", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        looked = data.unionByName(asks).withColumn("_seen", F.last("_cum", ignorenulls=True).over(w_last))
-        cross = looked.filter(F.col("_q") == 1).select(
-            *keys, (F.col("_w") * F.coalesce(F.col("_seen"), F.lit(0))).alias("c")
-        )
-        parts = within.unionByName(cross)
+        cross = hist.join(gp, [*pk, "g"]).select(*keys, F.col("gb").alias("g"), "t", "h", ask_other.alias("_x"))
+        asks = asks.unionByName(cross)
+    asks = asks.select(
+        *keys, "g", (F.col("t") + F.col("_x.d")).alias("t"), (F.col("h") * F.col("_x.s")).alias("_w")
+    ).withColumn("_blk", F.floor(F.col("t") / block) if blocked else F.lit(0).cast("long"))
+
+    # Rows of g in blocks before each asked block.
+    totals = data.groupBy(*keys, "g", "_blk").agg(F.sum("h").alias("_tot"))
+    asked_blocks = asks.select(*keys, "g", "_blk").distinct()
+    w_blk = Window.partitionBy(*keys, "g").orderBy("_blk", F.desc("_asked")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    before = totals.select(*keys, "g", "_blk", "_tot", F.lit(0).alias("_asked")).unionByName(
+        asked_blocks.select(*keys, "g", "_blk", F.lit(None).cast("long").alias("_tot"), F.lit(1).alias("_asked"))
+    ).withColumn("_before", F.coalesce(F.sum("_tot").over(w_blk), F.lit(0))).filter(F.col("_asked") == 1).select(
+        *keys, "g", "_blk", "_before"
+    )
+
+    # Rows of g at or before each asked second inside its block.
+    w_last = Window.partitionBy(*keys, "g", "_blk").orderBy("t", "_q").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    merged = data.select(*keys, "g", "_blk", "t", "_cum", F.lit(0).alias("_q"), F.lit(None).cast("long").alias("_w"))
+    merged = merged.unionByName(
+        asks.select(*keys, "g", "_blk", "t", F.lit(None).cast("long").alias("_cum"), F.lit(1).alias("_q"), "_w")
+    )
+    inside = merged.withColumn("_seen", F.last("_cum", ignorenulls=True).over(w_last)).filter(F.col("_q") == 1)
+    if blocked:
+        inside = inside.join(before, [*keys, "g", "_blk"])
+    else:
+        inside = inside.withColumn("_before", F.lit(0).cast("long"))
+    answered = inside.select(
+        *keys, (F.col("_w") * (F.col("_before") + F.coalesce(F.col("_seen"), F.lit(0)))).alias("c")
+    )
+    same_second = hist.select(*keys, (F.col("h") * (F.col("h") - 1) / 2).alias("c"))
+    parts = answered.unionByName(same_second)
     total = F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("pairs")
     return parts.groupBy(*keys).agg(total) if keys else parts.agg(total)
 
@@ -161,6 +192,7 @@ def pair_count(
     time_s: int | None,
     by: list[str] | None = None,
     t: str = "t",
+    block_s: int | None = None,
 ) -> DataFrame:
     """Number of unordered row pairs within the thresholds, per ``by`` group.
 
@@ -169,7 +201,8 @@ def pair_count(
     places found by the bucketed join; with a time threshold the pairs of each
     close place pair are counted from time histograms by ``time_band_counts``.
     Returns ``by..., pairs``; groups with no pair are absent (one row, 0 or
-    more, when ``by`` is empty).
+    more, when ``by`` is empty).  Pass ``block_s`` when the points span an
+    unbounded time range (see ``time_band_counts``).
     """
     by = list(by or [])
     if time_s is None:
@@ -184,7 +217,7 @@ def pair_count(
         hist = points.groupBy(*by, t).agg(F.count(F.lit(1)).alias("h")).select(
             *by, F.lit(0).alias("g"), F.col(t).alias("t"), "h"
         )
-        out = time_band_counts(hist, None, int(time_s), by)
+        out = time_band_counts(hist, None, int(time_s), by, block_s=block_s)
         return out.filter(F.col("pairs") > 0) if by else out
     hist = points.groupBy(*by, "lat", "lon", t).agg(F.count(F.lit(1)).alias("h")).select(
         *by, F.struct("lat", "lon").alias("g"), F.col(t).alias("t"), "h"
@@ -194,7 +227,7 @@ def pair_count(
         *by, F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon")).alias("ga"),
         F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon")).alias("gb"),
     )
-    out = time_band_counts(hist, gp, int(time_s), by)
+    out = time_band_counts(hist, gp, int(time_s), by, block_s=block_s)
     if not by:
         return out
     return out.filter(F.col("pairs") > 0)

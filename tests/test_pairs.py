@@ -47,6 +47,10 @@ def test_pair_counts_equal_brute_force(spark):
     df = spark.createDataFrame(pts, "rid long, lat double, lon double, t long")
     for d, s in ((250.0, None), (250.0, 14 * 86400), (500.0, 7 * 86400), (100.0, 86400)):
         assert pair_count(df, d, s).first()["pairs"] == _brute(pts, d, s), (d, s)
+    for d, s, b in ((250.0, 14 * 86400, 86400), (250.0, 86400, 3 * 86400), (None, 86400, 86400)):
+        assert pair_count(df, d, s, block_s=b).first()["pairs"] == (
+            _brute(pts, d, s) if d is not None else sum(1 for a, b_ in itertools.combinations(pts, 2) if abs(a[3] - b_[3]) <= s)
+        ), (d, s, b)
     assert pair_count(df, None, 86400).first()["pairs"] == sum(
         1 for a, b in itertools.combinations(pts, 2) if abs(a[3] - b[3]) <= 86400
     )
