@@ -7,6 +7,7 @@ import pytest
 from hexwatch.plans import feed as FE
 from hexwatch.plans import incidents as I
 from hexwatch.plans import knox as KN
+from hexwatch.plans import layers as LY
 from hexwatch.plans import panel as P
 from hexwatch.plans import segments as SG
 
@@ -33,6 +34,9 @@ CASES = [
     ("feed_current_incidents", FE.feed_current_incidents, FE.FEED_CURRENT_INCIDENTS_SQL),
     ("feed_late_arrivals", FE.feed_late_arrivals, FE.FEED_LATE_ARRIVALS_SQL),
     ("segment_cell_week", SG.segment_cell_week, SG.SEGMENT_CELL_WEEK_SQL),
+    ("read_layer_features", LY.read_layer_features, LY.READ_LAYER_FEATURES_SQL),
+    ("emerging_label_filter", LY.emerging_label_filter, LY.EMERGING_LABEL_FILTER_SQL),
+    ("layer_duplicate_cells", LY.layer_duplicate_cells, LY.LAYER_DUPLICATE_CELLS_SQL),
 ]
 
 
