@@ -104,7 +104,7 @@ def close_pairs(
     return out
 
 
-def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int, keys: list[str],
+def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int | str, keys: list[str],
                      pair_keys: list[str] | None = None, block_s: int | None = None) -> DataFrame:
     """Pairs within ``time_s`` seconds, per ``keys``, from weighted time histograms.
 
@@ -114,6 +114,8 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     is given, pairs across the two groups of every listed pair.
     ``pair_keys`` (default ``keys``) is a prefix of ``keys`` when the same
     pairs hold for every value of the remaining keys (e.g. replicates).
+    ``time_s`` is a number of seconds or the name of a key column holding it,
+    so several thresholds can be counted in one plan.
 
     Nothing is enumerated pairwise.  Every count is a difference of running
     counts C_g(x) = rows of g at or before second x: a time t of g adds
@@ -128,6 +130,7 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     the span over the block length), at the price of a few more shuffles.
     """
     keys = list(keys)
+    s_col = F.col(time_s) if isinstance(time_s, str) else F.lit(int(time_s))
     blocked = block_s is not None
     block = max(int(block_s), 1) if blocked else 1
     data = hist.withColumn("_blk", F.floor(F.col("t") / block) if blocked else F.lit(0).cast("long"))
@@ -135,16 +138,16 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     data = data.withColumn("_cum", F.sum("h").over(w_in))
 
     ask_self = F.explode(F.array(
-        F.struct(F.lit(time_s).alias("d"), F.lit(1).alias("s")),
-        F.struct(F.lit(0).alias("d"), F.lit(-1).alias("s")),
+        F.struct(s_col.cast("long").alias("d"), F.lit(1).alias("s")),
+        F.struct(F.lit(0).cast("long").alias("d"), F.lit(-1).alias("s")),
     ))
     asks = hist.select(*keys, "g", "t", "h", ask_self.alias("_x"))
     if group_pairs is not None:
         pk = keys if pair_keys is None else list(pair_keys)
         gp = group_pairs.select(*pk, F.col("ga").alias("g"), "gb")
         ask_other = F.explode(F.array(
-            F.struct(F.lit(time_s).alias("d"), F.lit(1).alias("s")),
-            F.struct(F.lit(-time_s - 1).alias("d"), F.lit(-1).alias("s")),
+            F.struct(s_col.cast("long").alias("d"), F.lit(1).alias("s")),
+            F.struct((-s_col - 1).cast("long").alias("d"), F.lit(-1).alias("s")),
         ))
         cross = hist.join(gp, [*pk, "g"]).select(*keys, F.col("gb").alias("g"), "t", "h", ask_other.alias("_x"))
         asks = asks.unionByName(cross)
@@ -235,44 +238,52 @@ def pair_count(
 
 def pair_count_grid(points: DataFrame, distances: list[float], times_s: list[int], by: list[str] | None = None,
                     t: str = "t") -> dict[str, DataFrame]:
-    """Pair counts for every threshold of a grid from one join per kind.
+    """Pair counts for every threshold of a grid.
 
     Returns frames ``spatial`` (by..., d, pairs), ``temporal`` (by..., s,
-    pairs) and ``observed`` (by..., d, s, pairs): each join runs once at the
-    widest threshold and conditional sums give the narrower ones.
+    pairs) and ``observed`` (by..., d, s, pairs).  Close places are found by
+    one join at the widest distance, and narrower distances are conditional
+    sums over it.  Time-close pairs are counted from running sums per
+    threshold (``time_band_counts``), so no pair of times is enumerated.
     """
     by = list(by or [])
-    dmax, smax = max(distances), max(times_s)
-
-    def grid_sum(pairs_df: DataFrame, within_df: DataFrame, conds: list[tuple[dict, Column]]) -> DataFrame:
-        frames = []
-        for labels, cond in conds:
-            lab = [F.lit(v).alias(k) for k, v in labels.items()]
-            cross = pairs_df.filter(cond).groupBy(*by).agg(F.sum(F.col("w_a") * F.col("w_b")).alias("p"))
-            frames.append(cross.select(*by, *lab, "p"))
-            frames.append(within_df.select(*by, *lab, "p"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        keys = [*by, *conds[0][0].keys()]
-        return out.groupBy(*keys).agg(F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pairs"))
-
-    def weighted(keys):
-        s = points.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("w"))
-        within = s.groupBy(*by).agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("p"))
-        return s, within
-
-    loc, loc_within = weighted(["lat", "lon"])
-    sp = close_pairs(loc, dmax, None, by=by, order_cols=["lat", "lon"]).cache()
-    spatial = grid_sum(sp, loc_within, [({"d": d}, F.col("distance_m") <= d) for d in distances])
-    tim, tim_within = weighted([t])
-    tim = tim.withColumns({"lat": F.lit(0.0), "lon": F.lit(0.0)})
-    tp = close_pairs(tim, None, smax, by=by, order_cols=[t], t=t).cache()
-    temporal = grid_sum(tp, tim_within, [({"s": s}, F.col("gap_s") <= s) for s in times_s])
-    site, site_within = weighted(["lat", "lon", t])
-    op = close_pairs(site, dmax, smax, by=by, order_cols=["lat", "lon", t], t=t).cache()
-    observed = grid_sum(
-        op, site_within,
-        [({"d": d, "s": s}, (F.col("distance_m") <= d) & (F.col("gap_s") <= s)) for d in distances for s in times_s],
+    dmax = max(distances)
+    places = points.groupBy(*by, "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
+    place_pairs = close_pairs(places, dmax, None, by=by, order_cols=["lat", "lon"]).cache()
+    within = places.groupBy(*by).agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("p"))
+
+    spatial_parts = []
+    for d in distances:
+        cross = place_pairs.filter(F.col("distance_m") <= d).groupBy(*by).agg(
+            F.sum(F.col("w_a") * F.col("w_b")).alias("p")
+        )
+        spatial_parts.append(within.unionByName(cross).select(*by, F.lit(d).alias("d"), "p"))
+    spatial = _union(spatial_parts).groupBy(*by, "d").agg(F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pairs"))
+
+    thresholds = F.array(*[F.lit(int(x)) for x in times_s])
+    times = points.groupBy(*by, t).agg(F.count(F.lit(1)).alias("h")).select(
+        *by, F.lit(0).alias("g"), F.col(t).alias("t"), "h", F.explode(thresholds).alias("s")
+    )
+    temporal = time_band_counts(times, None, "s", [*by, "s"])
+
+    combos = F.explode(F.array(*[
+        F.struct(F.lit(float(d)).alias("d"), F.lit(int(x)).alias("s")) for d in distances for x in times_s
+    ]))
+    hist = points.groupBy(*by, "lat", "lon", t).agg(F.count(F.lit(1)).alias("h")).select(
+        *by, F.struct("lat", "lon").alias("g"), F.col(t).alias("t"), "h", combos.alias("_c")
+    ).select(*by, F.col("_c.d").alias("d"), F.col("_c.s").alias("s"), "g", "t", "h")
+    gp = place_pairs.select(
+        *by, "distance_m", F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon")).alias("ga"),
+        F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon")).alias("gb"), combos.alias("_c"),
+    ).select(*by, F.col("_c.d").alias("d"), F.col("_c.s").alias("s"), "distance_m", "ga", "gb").filter(
+        F.col("distance_m") <= F.col("d")
     )
+    observed = time_band_counts(hist, gp, "s", [*by, "d", "s"])
     return {"spatial": spatial, "temporal": temporal, "observed": observed}
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

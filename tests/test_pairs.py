@@ -73,3 +73,21 @@ def test_join_is_not_a_nested_loop(spark):
     df = spark.createDataFrame(_points(), "rid long, lat double, lon double, t long")
     plan = close_pairs(df, 250.0, 86400, order_cols=["rid"])._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_threshold_grid_equals_brute_force(spark):
+    from hexwatch.operators.pairs import pair_count_grid
+
+    pts = _points(8)
+    df = spark.createDataFrame(pts, "rid long, lat double, lon double, t long")
+    distances, times = [100.0, 250.0], [86400, 7 * 86400]
+    grid = pair_count_grid(df, distances, times)
+    observed = {(r.d, r.s): r.pairs for r in grid["observed"].collect()}
+    spatial = {r.d: r.pairs for r in grid["spatial"].collect()}
+    temporal = {r.s: r.pairs for r in grid["temporal"].collect()}
+    for d in distances:
+        assert spatial[d] == _brute(pts, d, None)
+        for s in times:
+            assert observed[(d, s)] == _brute(pts, d, s)
+    for s in times:
+        assert temporal[s] == sum(1 for a, b in itertools.combinations(pts, 2) if abs(a[3] - b[3]) <= s)
