@@ -104,6 +104,57 @@ def close_pairs(
     return out
 
 
+def rows_at_or_before(hist: DataFrame, asks: DataFrame, keys: list[str], block_s: int | None = None,
+                      out: str = "rows_before") -> DataFrame:
+    """Answer each ask ``keys..., g, t, ...`` with the rows of group g at or before second t.
+
+    ``hist`` holds ``keys..., g, t, h`` (h rows of g at second t, one row per
+    distinct second).  The asks are merged into each group's ordered times
+    and read the last running count.  Without ``block_s`` a window holds one
+    group's distinct seconds, which a bounded time window (such as a lookback)
+    bounds.  With ``block_s`` each group's time axis is cut into blocks and
+    the totals of earlier blocks are added, so a window holds one block of
+    one group (bounded by its distinct seconds, however hot the place) or one
+    group's block totals (bounded by the span over the block length).
+    """
+    keys = list(keys)
+    blocked = block_s is not None
+    block = max(int(block_s), 1) if blocked else 1
+
+    def blk(c: Column) -> Column:
+        return F.floor(c / block) if blocked else F.lit(0).cast("long")
+
+    extra = [c for c in asks.columns if c not in (*keys, "g", "t")]
+    data = hist.withColumn("_blk", blk(F.col("t")))
+    w_in = Window.partitionBy(*keys, "g", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = data.select(*keys, "g", "_blk", "t", F.sum("h").over(w_in).alias("_cum"), F.lit(0).alias("_q"),
+                       *[F.lit(None).cast(asks.schema[c].dataType).alias(c) for c in extra])
+    asked = asks.withColumn("_blk", blk(F.col("t"))).select(
+        *keys, "g", "_blk", "t", F.lit(None).cast("long").alias("_cum"), F.lit(1).alias("_q"), *extra
+    )
+    w_last = Window.partitionBy(*keys, "g", "_blk").orderBy("t", "_q").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    inside = data.unionByName(asked).withColumn("_seen", F.last("_cum", ignorenulls=True).over(w_last)).filter(
+        F.col("_q") == 1
+    )
+    if blocked:
+        totals = hist.groupBy(*keys, "g", blk(F.col("t")).alias("_blk")).agg(F.sum("h").alias("_tot"))
+        asked_blocks = asked.select(*keys, "g", "_blk").distinct()
+        w_blk = Window.partitionBy(*keys, "g").orderBy("_blk", F.desc("_asked")).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        before = totals.select(*keys, "g", "_blk", "_tot", F.lit(0).alias("_asked")).unionByName(
+            asked_blocks.select(*keys, "g", "_blk", F.lit(None).cast("long").alias("_tot"), F.lit(1).alias("_asked"))
+        ).withColumn("_before", F.coalesce(F.sum("_tot").over(w_blk), F.lit(0))).filter(F.col("_asked") == 1)
+        inside = inside.join(before.select(*keys, "g", "_blk", "_before"), [*keys, "g", "_blk"])
+    else:
+        inside = inside.withColumn("_before", F.lit(0).cast("long"))
+    return inside.select(
+        *keys, "g", "t", *extra, (F.col("_before") + F.coalesce(F.col("_seen"), F.lit(0))).cast("long").alias(out)
+    )
+
+
 def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int | str, keys: list[str],
                      pair_keys: list[str] | None = None, block_s: int | None = None) -> DataFrame:
     """Pairs within ``time_s`` seconds, per ``keys``, from weighted time histograms.
@@ -118,25 +169,13 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     so several thresholds can be counted in one plan.
 
     Nothing is enumerated pairwise.  Every count is a difference of running
-    counts C_g(x) = rows of g at or before second x: a time t of g adds
-    h (C_g(t + s) - C_g(t)) + h (h - 1) / 2 pairs inside g, and a time t of ga
-    adds h (C_gb(t + s) - C_gb(t - s - 1)) pairs across.  C is read by merging
-    the query points into g's ordered times.  Without ``block_s`` a window
-    holds one group's distinct seconds, which a bounded time window (such as a
-    lookback) bounds.  For unbounded spans, ``block_s`` splits each group's
-    time axis into blocks and adds the totals of earlier blocks, so every
-    window holds one block of one group (bounded by the block's distinct
-    seconds, however hot the place) or one group's block totals (bounded by
-    the span over the block length), at the price of a few more shuffles.
+    counts C_g(x) = rows of g at or before second x (``rows_at_or_before``):
+    a time t of g adds h (C_g(t + s) - C_g(t)) + h (h - 1) / 2 pairs inside
+    g, and a time t of ga adds h (C_gb(t + s) - C_gb(t - s - 1)) pairs
+    across.  ``block_s`` bounds the windows for unbounded time spans.
     """
     keys = list(keys)
     s_col = F.col(time_s) if isinstance(time_s, str) else F.lit(int(time_s))
-    blocked = block_s is not None
-    block = max(int(block_s), 1) if blocked else 1
-    data = hist.withColumn("_blk", F.floor(F.col("t") / block) if blocked else F.lit(0).cast("long"))
-    w_in = Window.partitionBy(*keys, "g", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.withColumn("_cum", F.sum("h").over(w_in))
-
     ask_self = F.explode(F.array(
         F.struct(s_col.cast("long").alias("d"), F.lit(1).alias("s")),
         F.struct(F.lit(0).cast("long").alias("d"), F.lit(-1).alias("s")),
@@ -151,37 +190,9 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
         ))
         cross = hist.join(gp, [*pk, "g"]).select(*keys, F.col("gb").alias("g"), "t", "h", ask_other.alias("_x"))
         asks = asks.unionByName(cross)
-    asks = asks.select(
-        *keys, "g", (F.col("t") + F.col("_x.d")).alias("t"), (F.col("h") * F.col("_x.s")).alias("_w")
-    ).withColumn("_blk", F.floor(F.col("t") / block) if blocked else F.lit(0).cast("long"))
-
-    # Rows of g in blocks before each asked block.
-    totals = data.groupBy(*keys, "g", "_blk").agg(F.sum("h").alias("_tot"))
-    asked_blocks = asks.select(*keys, "g", "_blk").distinct()
-    w_blk = Window.partitionBy(*keys, "g").orderBy("_blk", F.desc("_asked")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    before = totals.select(*keys, "g", "_blk", "_tot", F.lit(0).alias("_asked")).unionByName(
-        asked_blocks.select(*keys, "g", "_blk", F.lit(None).cast("long").alias("_tot"), F.lit(1).alias("_asked"))
-    ).withColumn("_before", F.coalesce(F.sum("_tot").over(w_blk), F.lit(0))).filter(F.col("_asked") == 1).select(
-        *keys, "g", "_blk", "_before"
-    )
-
-    # Rows of g at or before each asked second inside its block.
-    w_last = Window.partitionBy(*keys, "g", "_blk").orderBy("t", "_q").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    merged = data.select(*keys, "g", "_blk", "t", "_cum", F.lit(0).alias("_q"), F.lit(None).cast("long").alias("_w"))
-    merged = merged.unionByName(
-        asks.select(*keys, "g", "_blk", "t", F.lit(None).cast("long").alias("_cum"), F.lit(1).alias("_q"), "_w")
-    )
-    inside = merged.withColumn("_seen", F.last("_cum", ignorenulls=True).over(w_last)).filter(F.col("_q") == 1)
-    if blocked:
-        inside = inside.join(before, [*keys, "g", "_blk"])
-    else:
-        inside = inside.withColumn("_before", F.lit(0).cast("long"))
-    answered = inside.select(
-        *keys, (F.col("_w") * (F.col("_before") + F.coalesce(F.col("_seen"), F.lit(0)))).alias("c")
+    asks = asks.select(*keys, "g", (F.col("t") + F.col("_x.d")).alias("t"), (F.col("h") * F.col("_x.s")).alias("_w"))
+    answered = rows_at_or_before(hist.select(*keys, "g", "t", "h"), asks, keys, block_s).select(
+        *keys, (F.col("_w") * F.col("rows_before")).alias("c")
     )
     same_second = hist.select(*keys, (F.col("h") * (F.col("h") - 1) / 2).alias("c"))
     parts = answered.unionByName(same_second)
@@ -189,6 +200,38 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     return parts.groupBy(*keys).agg(total) if keys else parts.agg(total)
 
 
+def earlier_within(points: DataFrame, distance_m: float, time_s: int, id_col: str = "ref",
+                   block_s: int | None = None) -> DataFrame:
+    """Per row, other rows within ``distance_m`` and in ``[t - time_s, t)`` (strictly earlier).
+
+    ``points`` holds ``id_col, lat, lon, t``.  Each row asks every place near
+    its own (itself included) for its running count at t - 1 and at
+    t - time_s - 1, so no pair of rows is enumerated.  Returns ``id_col, t,
+    prior``.
+    """
+    hist = points.groupBy("lat", "lon", "t").agg(F.count(F.lit(1)).alias("h")).select(
+        F.struct("lat", "lon").alias("g"), "t", "h"
+    )
+    places = points.select("lat", "lon").distinct()
+    pairs = close_pairs(places, distance_m, None, order_cols=["lat", "lon"])
+    a = F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon"))
+    b = F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon"))
+    near = pairs.select(a.alias("g"), b.alias("gb")).unionByName(pairs.select(b.alias("g"), a.alias("gb")))
+    near = near.unionByName(places.select(F.struct("lat", "lon").alias("g"), F.struct("lat", "lon").alias("gb")))
+    side = F.explode(F.array(
+        F.struct(F.lit(-1).cast("long").alias("d"), F.lit(1).alias("s")),
+        F.struct(F.lit(-int(time_s) - 1).cast("long").alias("d"), F.lit(-1).alias("s")),
+    ))
+    asks = points.select(id_col, F.struct("lat", "lon").alias("g"), F.col("t").alias("_t")).join(near, "g").select(
+        id_col, "_t", F.col("gb").alias("g"), side.alias("_x")
+    ).select(id_col, "_t", "g", (F.col("_t") + F.col("_x.d")).alias("t"), F.col("_x.s").alias("_w"))
+    answered = rows_at_or_before(hist, asks, [], block_s)
+    counts = answered.groupBy(id_col).agg(F.sum(F.col("_w") * F.col("rows_before")).cast("long").alias("prior"))
+    return points.select(id_col, "t").join(counts, id_col, "left").select(
+        id_col, "t", F.coalesce(F.col("prior"), F.lit(0)).cast("long").alias("prior")
+    )
+
+
 def pair_count(
     points: DataFrame,
     distance_m: float | None,

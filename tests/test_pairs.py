@@ -91,3 +91,18 @@ def test_threshold_grid_equals_brute_force(spark):
             assert observed[(d, s)] == _brute(pts, d, s)
     for s in times:
         assert temporal[s] == sum(1 for a, b in itertools.combinations(pts, 2) if abs(a[3] - b[3]) <= s)
+
+
+def test_earlier_within_equals_brute_force(spark):
+    from hexwatch.operators.pairs import earlier_within
+
+    pts = _points(12)
+    df = spark.createDataFrame([(str(p[0]), p[1], p[2], p[3]) for p in pts], "ref string, lat double, lon double, t long")
+    for block in (None, 86400, 5 * 86400):
+        got = {r.ref: r.prior for r in earlier_within(df, 250.0, 3 * 86400, "ref", block_s=block).collect()}
+        for p in pts:
+            want = sum(
+                1 for q in pts
+                if q is not p and p[3] - 3 * 86400 <= q[3] < p[3] and _hav((p[1], p[2]), (q[1], q[2])) <= 250.0
+            )
+            assert got[str(p[0])] == want, (block, p)
