@@ -263,3 +263,30 @@ labelled AS (
   FROM scored, threshold
 )
 SELECT label, count(*) AS cells FROM labelled GROUP BY label"""
+
+# Heat counts of the stored panel: the 90 days before the latest week, grid cells only
+# (the layer adds each cell's polygon).
+HEAT_LAYER_COUNTS_SQL = f"""WITH {PANEL_CTE}
+SELECT cell, CAST(sum(c) AS BIGINT) AS count_90d FROM panel
+WHERE epoch_us(ws) >= epoch_us((SELECT max(ws) FROM panel)) - 90 * 86400000000
+  AND regexp_full_match(cell, '9:-?[0-9]+:-?[0-9]+')
+GROUP BY cell HAVING sum(c) >= 1"""
+
+# Labelled grid cells of the emerging layer, rounded half-even (the layer adds polygons).
+EMERGING_LAYER_ROWS_SQL = f"""WITH {WINDOW_STATS_CTE},
+threshold AS (SELECT quantile_cont(baseline_mean, 0.75) AS q75 FROM scored),
+labelled AS (
+  SELECT scored.*, CASE
+    WHEN baseline_sum <= 0 AND recent_sum >= 2 THEN 'New'
+    WHEN recent_sum >= 2 AND z >= 1.0 THEN 'Intensifying'
+    WHEN baseline_sum > 0 AND baseline_mean >= q75 AND recent_mean >= greatest(q75, 0.9 * baseline_mean)
+      THEN 'Persistent'
+    ELSE 'None' END AS label
+  FROM scored, threshold
+)
+SELECT cell, label, round_even(baseline_mean, 4) AS baseline_mean, round_even(recent_mean, 4) AS recent_mean,
+       round_even(delta, 4) AS delta, round_even(z, 3) AS z, round_even(baseline_std, 4) AS baseline_std,
+       baseline_sum, recent_sum, baseline_weeks, recent_weeks,
+       strftime(CAST(timezone('America/Toronto', (SELECT max(ws) FROM panel)) AS DATE), '%Y-%m-%d') AS anchor_date
+FROM labelled
+WHERE label <> 'None' AND regexp_full_match(cell, '9:-?[0-9]+:-?[0-9]+')"""

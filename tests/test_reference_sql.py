@@ -43,3 +43,14 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf01, name, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(P.heat_layer, P.HEAT_LAYER_COUNTS_SQL), (P.emerging_layer, P.EMERGING_LAYER_ROWS_SQL)],
+    ids=["heat_layer", "emerging_layer"],
+)
+def test_layer_rows_match_reference_sql(spark, sf01, job, sql):
+    layer = job(spark, sf01)
+    assert layer.filter("geometry is null").count() == 0
+    assert_same(layer.drop("geometry"), sf01, sql)
