@@ -290,3 +290,59 @@ SELECT cell, label, round_even(baseline_mean, 4) AS baseline_mean, round_even(re
        strftime(CAST(timezone('America/Toronto', (SELECT max(ws) FROM panel)) AS DATE), '%Y-%m-%d') AS anchor_date
 FROM labelled
 WHERE label <> 'None' AND regexp_full_match(cell, '9:-?[0-9]+:-?[0-9]+')"""
+
+# Labels replayed at the latest week and the 51 Monday weeks before it, each anchor
+# seeing only rows up to itself; anchors with an empty window are skipped.
+EMERGING_HISTORY_SQL = f"""WITH {PANEL_CTE}, merged AS (
+  SELECT cell, ws, sum(c) AS c FROM panel GROUP BY cell, ws
+), latest AS (
+  SELECT CAST(timezone('America/Toronto', max(ws)) AS DATE) AS d FROM panel
+), anchors AS (
+  SELECT d - CAST(7 * j AS INTEGER) AS ad,
+         timezone('America/Toronto', CAST(d - CAST(7 * j AS INTEGER) AS TIMESTAMP)) AS a
+  FROM latest, range(52) AS steps(j)
+), aged AS (
+  SELECT anchors.a, merged.cell, merged.c,
+         date_diff('day', CAST(timezone('America/Toronto', merged.ws) AS DATE), anchors.ad) AS age
+  FROM anchors JOIN merged ON merged.ws <= anchors.a
+), sums AS (
+  SELECT a, cell,
+         coalesce(sum(c) FILTER (WHERE age >= 28 AND age < 112), 0) AS baseline_sum,
+         CAST(coalesce(sum(c * c) FILTER (WHERE age >= 28 AND age < 112), 0) AS DOUBLE) AS sumsq,
+         coalesce(sum(c) FILTER (WHERE age >= 0 AND age < 28), 0) AS recent_sum,
+         count(*) FILTER (WHERE age >= 0 AND age < 28) AS recent_rows,
+         count(*) FILTER (WHERE age >= 28 AND age < 112) AS baseline_rows
+  FROM aged GROUP BY a, cell
+), live AS (
+  SELECT a FROM sums GROUP BY a HAVING sum(recent_rows) > 0 AND sum(baseline_rows) > 0
+), stats AS (
+  SELECT sums.*, baseline_sum / 12.0 AS baseline_mean, recent_sum / 4.0 AS recent_mean
+  FROM sums JOIN live USING (a)
+), scored AS (
+  SELECT *, (recent_mean - baseline_mean)
+            / (sqrt(greatest(sumsq / 12.0 - baseline_mean * baseline_mean, 0.0)) + 1e-6) AS z
+  FROM stats
+), threshold AS (
+  SELECT a, quantile_cont(baseline_mean, 0.75) AS q75 FROM scored GROUP BY a
+), labelled AS (
+  SELECT scored.a, cell, z, CASE
+    WHEN baseline_sum <= 0 AND recent_sum >= 2 THEN 'New'
+    WHEN recent_sum >= 2 AND z >= 1.0 THEN 'Intensifying'
+    WHEN baseline_sum > 0 AND baseline_mean >= q75 AND recent_mean >= greatest(q75, 0.9 * baseline_mean)
+      THEN 'Persistent'
+    ELSE 'None' END AS label
+  FROM scored JOIN threshold USING (a)
+)
+SELECT timezone('UTC', a) AS anchor_week, cell, label, round_even(z, 3) AS z
+FROM labelled WHERE label <> 'None' AND regexp_full_match(cell, '9:-?[0-9]+:-?[0-9]+')"""
+
+# Maximal runs of consecutive weekly anchors carrying one label per cell.
+LABEL_STREAKS_SQL = f"""WITH history AS ({EMERGING_HISTORY_SQL}), numbered AS (
+  SELECT *, date_diff('week', DATE '1970-01-05',
+                      CAST(timezone('America/Toronto', timezone('UTC', anchor_week)) AS DATE))
+            - row_number() OVER (PARTITION BY cell, label ORDER BY anchor_week) AS run
+  FROM history
+)
+SELECT cell, label, min(anchor_week) AS first_week, max(anchor_week) AS last_week,
+       CAST(count(*) AS INTEGER) AS weeks
+FROM numbered GROUP BY cell, label, run"""

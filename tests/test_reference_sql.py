@@ -27,6 +27,8 @@ CASES = [
     ("baseline_recent_stats", P.baseline_recent_stats, P.BASELINE_RECENT_STATS_SQL),
     ("baseline_q75", P.baseline_q75, P.BASELINE_Q75_SQL),
     ("hotspot_label_counts", P.hotspot_label_counts, P.HOTSPOT_LABEL_COUNTS_SQL),
+    ("emerging_history", P.emerging_history, P.EMERGING_HISTORY_SQL),
+    ("label_streaks", P.label_streaks, P.LABEL_STREAKS_SQL),
     ("spatial_pair_count", KN.spatial_pair_count, KN.SPATIAL_PAIR_COUNT_SQL),
     ("space_time_pair_count", KN.space_time_pair_count, KN.SPACE_TIME_PAIR_COUNT_SQL),
     ("coverage_counts", KN.coverage_counts, KN.COVERAGE_COUNTS_SQL),
