@@ -277,3 +277,60 @@ TOP_HEAT_CELLS_SQL = f"""WITH panel AS ({CELL_WEEK_PANEL_SQL}), counts AS (
 SELECT CAST(row_number() OVER (ORDER BY count_90d DESC, cell) AS INTEGER) AS rank, cell,
        CAST(count_90d AS BIGINT) AS count_90d
 FROM counts WHERE count_90d >= 1 ORDER BY count_90d DESC, cell LIMIT 20"""
+
+
+def _panel_from_incidents_sql() -> str:
+    """The panel-based statements, reading the cell-week panel built from clean incidents."""
+    from hexwatch.plans.panel import PANEL_CTE, WINDOW_STATS_CTE
+
+    incident_panel = f"""
+panel AS (
+  SELECT cell, timezone('UTC', week_start) AS ws, count AS c FROM ({CELL_WEEK_PANEL_SQL})
+)"""
+    return WINDOW_STATS_CTE.replace(PANEL_CTE, incident_panel)
+
+
+# Emerging labels of every cell of the panel built from the export, 'None' kept.
+INCIDENTS_TO_EMERGING_SQL = f"""WITH {_panel_from_incidents_sql()},
+threshold AS (SELECT quantile_cont(baseline_mean, 0.75) AS q75 FROM scored),
+labelled AS (
+  SELECT scored.*, CASE
+    WHEN baseline_sum <= 0 AND recent_sum >= 2 THEN 'New'
+    WHEN recent_sum >= 2 AND z >= 1.0 THEN 'Intensifying'
+    WHEN baseline_sum > 0 AND baseline_mean >= q75 AND recent_mean >= greatest(q75, 0.9 * baseline_mean)
+      THEN 'Persistent'
+    ELSE 'None' END AS label
+  FROM scored, threshold
+)
+SELECT cell, label, z, baseline_sum, recent_sum FROM labelled"""
+
+# Heat counts of the panel built from the export, at least 2 (the layer adds polygons).
+INCIDENTS_TO_HEAT_COUNTS_SQL = f"""WITH panel AS ({CELL_WEEK_PANEL_SQL})
+SELECT cell, CAST(sum(count) AS BIGINT) AS count_90d FROM panel
+WHERE week_start >= (SELECT max(week_start) FROM panel) - INTERVAL 90 DAY
+GROUP BY cell HAVING sum(count) >= 2"""
+
+# Per cell, the incidents of the last 14 days whose one-step disk contains it.
+RECENT_COVERAGE_SQL = f"""WITH {CLEAN_INCIDENTS_CTE}, {CELLS_CTE},
+recent_cells AS (
+  SELECT q, r FROM celled WHERE dt >= (SELECT max(dt) FROM clean_incidents) - INTERVAL 14 DAY
+),
+disk(a, b) AS (VALUES (0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1))
+SELECT '9:' || CAST(q + a AS VARCHAR) || ':' || CAST(r + b AS VARCHAR) AS cell, count(*) AS coverage
+FROM recent_cells, disk GROUP BY 1"""
+
+# Heat count, emerging label (labelled cells) and 14-day coverage per cell, full outer joined.
+MAP_CELL_PROFILE_SQL = f"""WITH heat AS (
+  SELECT cell, count_90d FROM (
+    WITH panel AS ({CELL_WEEK_PANEL_SQL})
+    SELECT cell, CAST(sum(count) AS BIGINT) AS count_90d FROM panel
+    WHERE week_start >= (SELECT max(week_start) FROM panel) - INTERVAL 90 DAY
+    GROUP BY cell HAVING sum(count) >= 1)
+), labels AS (
+  SELECT cell, label FROM ({INCIDENTS_TO_EMERGING_SQL}) WHERE label <> 'None'
+), coverage AS (
+  SELECT cell, coverage FROM ({RECENT_COVERAGE_SQL})
+)
+SELECT coalesce(heat.cell, labels.cell, coverage.cell) AS cell, heat.count_90d, labels.label, coverage.coverage
+FROM heat FULL OUTER JOIN labels ON heat.cell = labels.cell
+FULL OUTER JOIN coverage ON coalesce(heat.cell, labels.cell) = coverage.cell"""

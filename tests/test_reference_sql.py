@@ -22,6 +22,8 @@ CASES = [
     ("lookback_slice", I.lookback_slice, I.LOOKBACK_SLICE_SQL),
     ("category_filter", I.category_filter, I.CATEGORY_FILTER_SQL),
     ("top_heat_cells", I.top_heat_cells, I.TOP_HEAT_CELLS_SQL),
+    ("incidents_to_emerging", I.incidents_to_emerging, I.INCIDENTS_TO_EMERGING_SQL),
+    ("map_cell_profile", I.map_cell_profile, I.MAP_CELL_PROFILE_SQL),
     ("panel_read_validate", P.panel_read_validate, P.PANEL_READ_VALIDATE_SQL),
     ("heat_windows", P.heat_windows, P.HEAT_WINDOWS_SQL),
     ("baseline_recent_stats", P.baseline_recent_stats, P.BASELINE_RECENT_STATS_SQL),
@@ -49,8 +51,12 @@ def test_job_matches_reference_sql(spark, sf01, name, job, sql):
 
 @pytest.mark.parametrize(
     "job,sql",
-    [(P.heat_layer, P.HEAT_LAYER_COUNTS_SQL), (P.emerging_layer, P.EMERGING_LAYER_ROWS_SQL)],
-    ids=["heat_layer", "emerging_layer"],
+    [
+        (P.heat_layer, P.HEAT_LAYER_COUNTS_SQL),
+        (P.emerging_layer, P.EMERGING_LAYER_ROWS_SQL),
+        (I.incidents_to_heat, I.INCIDENTS_TO_HEAT_COUNTS_SQL),
+    ],
+    ids=["heat_layer", "emerging_layer", "incidents_to_heat"],
 )
 def test_layer_rows_match_reference_sql(spark, sf01, job, sql):
     layer = job(spark, sf01)
