@@ -43,6 +43,8 @@ CASES = [
     ("read_layer_features", LY.read_layer_features, LY.READ_LAYER_FEATURES_SQL),
     ("emerging_label_filter", LY.emerging_label_filter, LY.EMERGING_LABEL_FILTER_SQL),
     ("layer_duplicate_cells", LY.layer_duplicate_cells, LY.LAYER_DUPLICATE_CELLS_SQL),
+    ("layer_bounds", LY.layer_bounds, LY.LAYER_BOUNDS_SQL),
+    ("quantile_breaks", LY.quantile_breaks, LY.QUANTILE_BREAKS_SQL),
 ]
 
 
