@@ -45,6 +45,9 @@ CASES = [
     ("layer_duplicate_cells", LY.layer_duplicate_cells, LY.LAYER_DUPLICATE_CELLS_SQL),
     ("layer_bounds", LY.layer_bounds, LY.LAYER_BOUNDS_SQL),
     ("quantile_breaks", LY.quantile_breaks, LY.QUANTILE_BREAKS_SQL),
+    ("combined_bounds", LY.combined_bounds, LY.COMBINED_BOUNDS_SQL),
+    ("layer_summary", LY.layer_summary, LY.LAYER_SUMMARY_SQL),
+    ("min_coverage_filter", LY.min_coverage_filter, LY.MIN_COVERAGE_FILTER_SQL),
 ]
 
 
