@@ -334,3 +334,29 @@ MAP_CELL_PROFILE_SQL = f"""WITH heat AS (
 SELECT coalesce(heat.cell, labels.cell, coverage.cell) AS cell, heat.count_90d, labels.label, coverage.coverage
 FROM heat FULL OUTER JOIN labels ON heat.cell = labels.cell
 FULL OUTER JOIN coverage ON coalesce(heat.cell, labels.cell) = coverage.cell"""
+
+# Every raw row's first quality reason (unusable coordinates, unparseable date, odd hour,
+# the 0, 0 placeholder, else ok), with rows and exact-copy duplicates per reason.
+INCIDENT_QUARANTINE_SQL = """WITH typed AS (
+  SELECT *, TRY_CAST(trim(LAT_WGS84) AS DOUBLE) AS lat, TRY_CAST(trim(LONG_WGS84) AS DOUBLE) AS lon,
+         coalesce(
+           try_strptime(OCC_DATE, '%Y-%m-%d'), try_strptime(OCC_DATE, '%Y/%m/%d'),
+           try_strptime(OCC_DATE, '%Y-%m-%d %H:%M:%S'), try_strptime(OCC_DATE, '%m/%d/%Y %I:%M:%S %p'),
+           try_strptime(OCC_DATE, '%Y-%m-%dT%H:%M:%S%z')
+         ) AS parsed
+  FROM mci_incidents
+), flagged AS (
+  SELECT *, CASE
+    WHEN NOT coalesce(isfinite(lat) AND isfinite(lon), false) THEN 'coordinates'
+    WHEN parsed IS NULL THEN 'date'
+    WHEN OCC_HOUR IS NOT NULL AND (isnan(OCC_HOUR) OR OCC_HOUR < 0 OR OCC_HOUR > 23 OR OCC_HOUR <> floor(OCC_HOUR))
+      THEN 'hour_out_of_range'
+    WHEN lat = 0 AND lon = 0 THEN 'placeholder'
+    ELSE 'ok' END AS reason
+  FROM typed
+), copies AS (
+  SELECT reason, count(*) AS n FROM flagged
+  GROUP BY reason, EVENT_UNIQUE_ID, REPORT_DATE, OCC_DATE, OCC_HOUR, MCI_CATEGORY, OFFENCE, PREMISES_TYPE,
+           DIVISION, HOOD_ID, LAT_WGS84, LONG_WGS84
+)
+SELECT reason, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS duplicates FROM copies GROUP BY reason"""

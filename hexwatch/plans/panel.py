@@ -148,9 +148,9 @@ def emerging_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emerging_layer_elapsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Labels with 24-hour-day window bounds and no activity requirement for Persistent."""
+    """Labels with 24-hour-day window bounds and no activity requirement for Persistent, rounded as published."""
     lab, _ = labelled(spark, folder, bounds="elapsed", require_activity=False)
-    return E.filter_labels(lab).select(
+    return E.round_output(E.filter_labels(lab)).select(
         "cell", "label", "baseline_mean", "recent_mean", "z", "baseline_sum", "recent_sum"
     )
 
@@ -346,3 +346,51 @@ LABEL_STREAKS_SQL = f"""WITH history AS ({EMERGING_HISTORY_SQL}), numbered AS (
 SELECT cell, label, min(anchor_week) AS first_week, max(anchor_week) AS last_week,
        CAST(count(*) AS INTEGER) AS weeks
 FROM numbered GROUP BY cell, label, run"""
+
+# Labels with windows in elapsed 24-hour days before the latest week, no activity rule
+# for Persistent, every cell kept whatever its id, rounded half-even.
+EMERGING_LAYER_ELAPSED_SQL = f"""WITH {PANEL_CTE}, merged AS (
+  SELECT cell, ws, sum(c) AS c FROM panel GROUP BY cell, ws
+), aged AS (
+  SELECT merged.*, (epoch_us((SELECT max(ws) FROM panel)) - epoch_us(ws)) / 86400000000.0 AS age FROM merged
+), sums AS (
+  SELECT cell,
+         CAST(coalesce(sum(c) FILTER (WHERE age >= 28 AND age < 112), 0) AS BIGINT) AS baseline_sum,
+         CAST(coalesce(sum(c * c) FILTER (WHERE age >= 28 AND age < 112), 0) AS DOUBLE) AS sumsq,
+         CAST(coalesce(sum(c) FILTER (WHERE age >= 0 AND age < 28), 0) AS BIGINT) AS recent_sum
+  FROM aged GROUP BY cell
+), means AS (
+  SELECT *, baseline_sum / 12.0 AS baseline_mean, recent_sum / 4.0 AS recent_mean FROM sums
+), scored AS (
+  SELECT *, (recent_mean - baseline_mean)
+            / (sqrt(greatest(sumsq / 12.0 - baseline_mean * baseline_mean, 0.0)) + 1e-6) AS z
+  FROM means
+), threshold AS (SELECT quantile_cont(baseline_mean, 0.75) AS q75 FROM scored),
+labelled AS (
+  SELECT scored.*, CASE
+    WHEN baseline_sum <= 0 AND recent_sum >= 2 THEN 'New'
+    WHEN recent_sum >= 2 AND z >= 1.0 THEN 'Intensifying'
+    WHEN baseline_mean >= q75 AND recent_mean >= greatest(q75, 0.9 * baseline_mean) THEN 'Persistent'
+    ELSE 'None' END AS label
+  FROM scored, threshold
+)
+SELECT cell, label, round_even(baseline_mean, 4) AS baseline_mean, round_even(recent_mean, 4) AS recent_mean,
+       round_even(z, 3) AS z, baseline_sum, recent_sum
+FROM labelled WHERE label <> 'None'"""
+
+# Closed boundary of every grid cell id of the stored panel: corners at 30 + 60 i degrees
+# around the hexagon centre, mapped back from the regional projection, first repeated last.
+CELL_BOUNDARIES_SQL = """WITH cells AS (
+  SELECT DISTINCT H3 AS cell FROM hex_week_panel WHERE regexp_full_match(H3, '9:-?[0-9]+:-?[0-9]+')
+), centres AS (
+  SELECT cell, 201.0 * sqrt(3.0) * (CAST(split_part(cell, ':', 2) AS DOUBLE) + CAST(split_part(cell, ':', 3) AS DOUBLE) / 2.0)
+           AS cx,
+         1.5 * 201.0 * CAST(split_part(cell, ':', 3) AS DOUBLE) AS cy
+  FROM cells
+)
+SELECT cell, list_transform(range(0, 7), lambda i: [
+         -79.4 + degrees((cx + 201.0 * cos(radians(30.0 + 60.0 * (i % 6)))) / (6371000.0 * cos(radians(43.7)))),
+         degrees(asin(sin(radians(43.7))
+                      + (cy + 201.0 * sin(radians(30.0 + 60.0 * (i % 6)))) * cos(radians(43.7)) / 6371000.0))
+       ]) AS ring
+FROM centres"""

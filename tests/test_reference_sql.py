@@ -30,6 +30,9 @@ CASES = [
     ("baseline_q75", P.baseline_q75, P.BASELINE_Q75_SQL),
     ("hotspot_label_counts", P.hotspot_label_counts, P.HOTSPOT_LABEL_COUNTS_SQL),
     ("emerging_history", P.emerging_history, P.EMERGING_HISTORY_SQL),
+    ("emerging_layer_elapsed", P.emerging_layer_elapsed, P.EMERGING_LAYER_ELAPSED_SQL),
+    ("cell_boundaries", P.cell_boundaries, P.CELL_BOUNDARIES_SQL),
+    ("incident_quarantine", I.incident_quarantine, I.INCIDENT_QUARANTINE_SQL),
     ("label_streaks", P.label_streaks, P.LABEL_STREAKS_SQL),
     ("spatial_pair_count", KN.spatial_pair_count, KN.SPATIAL_PAIR_COUNT_SQL),
     ("space_time_pair_count", KN.space_time_pair_count, KN.SPACE_TIME_PAIR_COUNT_SQL),
