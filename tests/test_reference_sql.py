@@ -43,6 +43,8 @@ CASES = [
     ("feed_current_incidents", FE.feed_current_incidents, FE.FEED_CURRENT_INCIDENTS_SQL),
     ("feed_late_arrivals", FE.feed_late_arrivals, FE.FEED_LATE_ARRIVALS_SQL),
     ("segment_cell_week", SG.segment_cell_week, SG.SEGMENT_CELL_WEEK_SQL),
+    ("segment_layers", SG.segment_layers, SG.SEGMENT_LAYERS_SQL),
+    ("segment_selection", SG.segment_selection, SG.SEGMENT_SELECTION_SQL),
     ("read_layer_features", LY.read_layer_features, LY.READ_LAYER_FEATURES_SQL),
     ("emerging_label_filter", LY.emerging_label_filter, LY.EMERGING_LABEL_FILTER_SQL),
     ("layer_duplicate_cells", LY.layer_duplicate_cells, LY.LAYER_DUPLICATE_CELLS_SQL),
