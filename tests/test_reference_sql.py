@@ -42,6 +42,8 @@ CASES = [
     ("attention_backtest", KN.attention_backtest, KN.ATTENTION_BACKTEST_SQL),
     ("feed_current_incidents", FE.feed_current_incidents, FE.FEED_CURRENT_INCIDENTS_SQL),
     ("feed_late_arrivals", FE.feed_late_arrivals, FE.FEED_LATE_ARRIVALS_SQL),
+    ("feed_text_time", FE.feed_text_time, FE.FEED_TEXT_TIME_SQL),
+    ("feed_cell_week_panel", FE.feed_cell_week_panel, FE.FEED_CELL_WEEK_PANEL_SQL),
     ("segment_cell_week", SG.segment_cell_week, SG.SEGMENT_CELL_WEEK_SQL),
     ("segment_layers", SG.segment_layers, SG.SEGMENT_LAYERS_SQL),
     ("segment_selection", SG.segment_selection, SG.SEGMENT_SELECTION_SQL),
