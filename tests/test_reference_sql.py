@@ -44,6 +44,9 @@ CASES = [
     ("feed_late_arrivals", FE.feed_late_arrivals, FE.FEED_LATE_ARRIVALS_SQL),
     ("feed_text_time", FE.feed_text_time, FE.FEED_TEXT_TIME_SQL),
     ("feed_cell_week_panel", FE.feed_cell_week_panel, FE.FEED_CELL_WEEK_PANEL_SQL),
+    ("panel_merge_feed", FE.panel_merge_feed, FE.PANEL_MERGE_FEED_SQL),
+    ("feed_space_time_pairs", FE.feed_space_time_pairs, FE.FEED_SPACE_TIME_PAIRS_SQL),
+    ("near_repeat_alerts", FE.near_repeat_alerts, FE.NEAR_REPEAT_ALERTS_SQL),
     ("segment_cell_week", SG.segment_cell_week, SG.SEGMENT_CELL_WEEK_SQL),
     ("segment_layers", SG.segment_layers, SG.SEGMENT_LAYERS_SQL),
     ("segment_selection", SG.segment_selection, SG.SEGMENT_SELECTION_SQL),
