@@ -360,3 +360,43 @@ INCIDENT_QUARANTINE_SQL = """WITH typed AS (
            DIVISION, HOOD_ID, LAT_WGS84, LONG_WGS84
 )
 SELECT reason, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS duplicates FROM copies GROUP BY reason"""
+
+# Event times from the date alone: local midnight of the local date, and the parsed value
+# floored to the minute (an offset-bearing value exactly; a naive one as local wall time,
+# moved to the end of a spring gap, dropped when it falls in the repeated autumn hour).
+EVENT_TIME_DATE_ONLY_SQL = """WITH typed AS (
+  SELECT EVENT_UNIQUE_ID AS event_id,
+         TRY_CAST(trim(LAT_WGS84) AS DOUBLE) AS lat, TRY_CAST(trim(LONG_WGS84) AS DOUBLE) AS lon,
+         coalesce(
+           try_strptime(OCC_DATE, '%Y-%m-%d'), try_strptime(OCC_DATE, '%Y/%m/%d'),
+           try_strptime(OCC_DATE, '%Y-%m-%d %H:%M:%S'), try_strptime(OCC_DATE, '%m/%d/%Y %I:%M:%S %p')
+         ) AS naive,
+         try_strptime(OCC_DATE, '%Y-%m-%dT%H:%M:%S%z') AS zoned
+  FROM mci_incidents
+), kept AS (
+  SELECT *, coalesce(CAST(naive AS DATE), CAST(timezone('America/Toronto', zoned) AS DATE)) AS local_date,
+         CAST(epoch(date_trunc('minute', naive)) AS BIGINT) AS ws
+  FROM typed
+  WHERE isfinite(lat) AND isfinite(lon) AND (naive IS NOT NULL OR zoned IS NOT NULL)
+), offsets AS (
+  SELECT *,
+         CAST(epoch(timezone('America/Toronto', to_timestamp(ws - 86400))) AS BIGINT) - (ws - 86400) AS ob,
+         CAST(epoch(timezone('America/Toronto', to_timestamp(ws + 86400))) AS BIGINT) - (ws + 86400) AS oa
+  FROM kept
+), candidates AS (
+  SELECT *,
+         CAST(epoch(timezone('America/Toronto', to_timestamp(ws - ob))) AS BIGINT) = ws AS b1,
+         CAST(epoch(timezone('America/Toronto', to_timestamp(ws - oa))) AS BIGINT) = ws AS b2
+  FROM offsets
+), timed AS (
+  SELECT event_id, local_date, zoned,
+         CASE WHEN ob = oa THEN ws - ob WHEN b1 AND b2 THEN NULL WHEN b1 THEN ws - ob WHEN b2 THEN ws - oa
+              ELSE CAST(floor((ws - ob) / abs(oa - ob)) * abs(oa - ob) AS BIGINT) END AS naive_s
+  FROM candidates
+)
+SELECT event_id,
+       timezone('UTC', timezone('America/Toronto', CAST(local_date AS TIMESTAMP))) AS day_dt,
+       CASE WHEN zoned IS NOT NULL THEN timezone('UTC', date_trunc('minute', zoned))
+            ELSE timezone('UTC', to_timestamp(naive_s)) END AS minute_dt
+FROM timed
+WHERE zoned IS NOT NULL OR naive_s IS NOT NULL"""

@@ -19,6 +19,7 @@ CASES = [
     ("cell_week_panel", I.cell_week_panel, I.CELL_WEEK_PANEL_SQL),
     ("cell_week_panel_tuesday", I.cell_week_panel_tuesday, I.CELL_WEEK_PANEL_TUESDAY_SQL),
     ("incident_time_extent", I.incident_time_extent, I.INCIDENT_TIME_EXTENT_SQL),
+    ("event_time_date_only", I.event_time_date_only, I.EVENT_TIME_DATE_ONLY_SQL),
     ("lookback_slice", I.lookback_slice, I.LOOKBACK_SLICE_SQL),
     ("category_filter", I.category_filter, I.CATEGORY_FILTER_SQL),
     ("top_heat_cells", I.top_heat_cells, I.TOP_HEAT_CELLS_SQL),
