@@ -10,8 +10,8 @@ Documents with equal sets form one class, so copies cost one row. Within a
 bucket the classes are first compared with one centre only, the class with
 most copies. What this links needs no more comparisons among itself. The rest
 is compared pair by pair, behind two bounds that lose no link: the agreement
-of 128 signature bits, and the shingles that a class shares with no other open
-class, which no partner can match.
+of 128 signature bits, and the number of shingles that two classes can share.
+For the latter, shingles that few classes have are matched one by one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexwatch.llm.text import LOWER, StringHashes, Words, mix, pieces, read_table, utf8
@@ -35,6 +35,9 @@ BANDS, BAND_ROWS = 32, 4
 #: Of 128 signature bits, a pair at the threshold agrees in 112 on average; 91 is 5.6 standard deviations below.
 LEAST_EQUAL_BITS = 91
 
+#: Shingles that at most so many classes of one search have are told apart from common ones.
+RARE = 8
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFTS = np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -79,7 +82,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit id that equal sets share."""
-    x = np.array([len(shingles)], np.uint64) + shingles.sum(dtype=np.uint64) * _ODD + mix(shingles ^ _ODD).sum(dtype=np.uint64)
+    x = np.array([len(shingles)], np.uint64) + shingles.sum(dtype=np.uint64, keepdims=True) * _ODD + mix(shingles ^ _ODD).sum(dtype=np.uint64)
     return int(mix(x).view(np.int64)[0])
 
 
@@ -114,7 +117,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
-def _agree(a: str, b: str) -> F.Column:
+def _agree(a: str, b: str) -> Column:
     differ = F.bit_count(F.col(f"{a}.bits0").bitwiseXOR(F.col(f"{b}.bits0"))) + F.bit_count(F.col(f"{a}.bits1").bitwiseXOR(F.col(f"{b}.bits1")))
     return differ <= 2 * 64 - LEAST_EQUAL_BITS
 
@@ -150,21 +153,34 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = work.keep(_confirmed(star.select(F.col("m.node").alias("a"), F.col("c.node").alias("b")).distinct(), sets), "links")
     groups = connected_components(members.withColumnRenamed("node", "id"), links).withColumnRenamed("id", "node")
 
-    # Buckets that still hold several groups.
+    # Buckets that still hold several groups, and the shingles that few of their classes have.
     grouped = buckets.join(groups, "node")
     mixed = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("band")
     left = work.keep(grouped.join(mixed, "band", "left_semi").select("band", "node", "n_shingles", "bits0", "bits1", "component"), "open")
-    open_sets = sets.join(left.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    alone = open_sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
-    own = alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
-    left = left.join(own, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-    # Similar sets share at least this part of both sizes together.
-    enough = (100 + SIMILARITY) * F.least("x.common", "y.common") >= SIMILARITY * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    left = work.keep(left.where(100 * F.col("common") >= SIMILARITY * F.col("n_shingles")), "left")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-    rest = left.alias("x").join(left.alias("y"), apart & enough & _agree("x", "y"))
-    more = _confirmed(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets)
-    groups = connected_components(members.withColumnRenamed("node", "id"), work.keep(links.unionByName(more), "all-links")).withColumnRenamed("id", "node")
+    nodes = left.groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_list("band")).alias("bands"))
+    shingles = work.keep(sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("shingle")), "shingles")
+    rare = work.keep(shingles.join(shingles.groupBy("shingle").count().where(F.col("count") <= RARE), "shingle").select("node", "shingle"), "rare")
+    nodes = nodes.join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("n_rare")), "node", "left")
+    nodes = work.keep(nodes.withColumn("common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))).drop("n_rare"), "nodes")
+
+    def possible(shared_rare: Column) -> Column:
+        """What x and y share is at most their common shingles and the rare ones that both have."""
+        most = F.least("x.common", "y.common") + shared_rare
+        return (F.col("x.component") != F.col("y.component")) & ((100 + SIMILARITY) * most >= SIMILARITY * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+
+    both = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")))
+    both = both.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    both = both.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node")).where(possible(F.col("shared"))).select("a", "b")
+    rows = left.select("node", "band", "bits0", "bits1").join(nodes, "node")
+    # Each pair is taken in the first band that it shares.
+    first = F.col("x.band") == F.array_intersect("x.bands", "y.bands")[0]
+    rest = rows.alias("x").join(rows.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.node") < F.col("y.node")) & possible(F.lit(0)) & _agree("x", "y") & first)
+    more = _confirmed(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).unionByName(both).distinct(), sets)
+    label = nodes.select("node", "component")
+    bridges = more.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b").select("from", "to").distinct()
+    bridges = work.keep(bridges, "bridges")
+    joined = connected_components(bridges.select(F.explode(F.array("from", "to")).alias("id")), bridges, src="from", dst="to")
+    groups = groups.join(joined.toDF("component", "whole"), "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
 
     lone = copies.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = lone.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -172,7 +188,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     out = signed.join(named, "node", "left").withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     out = work.keep(out, "result")
-    work.drop("sets", "buckets", "links", "open", "left", "all-links", "signed")
+    work.drop("signed", "buckets", "sets", "links", "open", "shingles", "rare", "nodes", "bridges")
     return out
 
 
