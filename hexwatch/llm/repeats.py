@@ -129,10 +129,10 @@ def _remove(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.R
 
 
 def repeated_ranges(docs: DataFrame, work: Workspace) -> DataFrame:
-    """``doc, first, n``: runs of windows of ``docs`` (doc, text) that start more than once in the corpus."""
+    """``doc, first, n``: runs of windows of ``docs`` (doc, doc_id, text) that start more than once in the corpus."""
     anchors = docs.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count()
     anchors = work.keep(anchors.where("count > 1").select("anchor"), "anchors")
-    found = docs.mapInArrow(_ranges, "doc long, first long, n long, anchor long, whole long")
+    found = docs.select("doc", "text").mapInArrow(_ranges, "doc long, first long, n long, anchor long, whole long")
     found = work.keep(found.join(anchors, "anchor"), "shared")
 
     copies = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "n")).alias("one"))
@@ -159,7 +159,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "repeats")
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text")
-    found = repeated_ranges(docs.select("doc", "text"), work).groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("found"))
+    # Both joins with the texts take the same columns, so that Spark shuffles these once.
+    found = repeated_ranges(docs, work).groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _remove(batches, with_text)
