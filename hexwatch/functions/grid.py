@@ -41,7 +41,7 @@ class HexGrid:
 
     @property
     def id_pattern(self) -> str:
-        return rf"^{self.resolution}:(-?[0-9]+):(-?[0-9]+)$"
+        return rf"\A{self.resolution}:(-?[0-9]+):(-?[0-9]+)\z"
 
 
 DEFAULT_GRID = HexGrid()
@@ -59,8 +59,13 @@ def project(lat, lon, grid: HexGrid = DEFAULT_GRID) -> tuple[Column, Column]:
     return x, y
 
 
-def axial(lat, lon, grid: HexGrid = DEFAULT_GRID) -> Column:
-    """Struct ``(q long, r long)`` of the hexagon containing each point.
+def _half_up(x: Column) -> Column:
+    """Nearest whole number as a double; beyond 2**52 every double is whole."""
+    return F.when(F.abs(x) < F.lit(float(1 << 52)), F.floor(x + 0.5).cast("double")).otherwise(x)
+
+
+def _axial_numbers(lat, lon, grid: HexGrid) -> Column:
+    """Struct ``(q double, r double)`` of the hexagon containing each point, of any size.
 
     Fractional axial coordinates are rounded in cube space: each of q, r and
     w = -q - r is rounded half up, and the one with the largest rounding error
@@ -71,13 +76,19 @@ def axial(lat, lon, grid: HexGrid = DEFAULT_GRID) -> Column:
     qf = (F.lit(SQRT3) * x - y) / (F.lit(3.0) * s)
     rf = F.lit(2.0) * y / (F.lit(3.0) * s)
     wf = -qf - rf
-    rq, rr, rw = F.floor(qf + 0.5), F.floor(rf + 0.5), F.floor(wf + 0.5)
+    rq, rr, rw = _half_up(qf), _half_up(rf), _half_up(wf)
     dq, dr, dw = F.abs(rq - qf), F.abs(rr - rf), F.abs(rw - wf)
     replace_q = (dq >= dr) & (dq >= dw)
     replace_r = ~replace_q & (dr >= dw)
     q = F.when(replace_q, -rr - rw).otherwise(rq)
     r = F.when(replace_r, -rq - rw).otherwise(rr)
-    return F.struct(q.cast("long").alias("q"), r.cast("long").alias("r"))
+    return F.struct(q.alias("q"), r.alias("r"))
+
+
+def axial(lat, lon, grid: HexGrid = DEFAULT_GRID) -> Column:
+    """Struct ``(q long, r long)`` of the hexagon containing each point; null where a long can't hold it."""
+    a = _axial_numbers(lat, lon, grid)
+    return F.struct(a["q"].try_cast("long").alias("q"), a["r"].try_cast("long").alias("r"))
 
 
 def cell_id(q, r, grid: HexGrid = DEFAULT_GRID) -> Column:
@@ -87,8 +98,9 @@ def cell_id(q, r, grid: HexGrid = DEFAULT_GRID) -> Column:
 
 def cell_of(lat, lon, grid: HexGrid = DEFAULT_GRID) -> Column:
     """Cell id of the hexagon containing each point."""
-    a = axial(lat, lon, grid)
-    return cell_id(a["q"], a["r"], grid)
+    a = _axial_numbers(lat, lon, grid)
+    text = lambda x: F.coalesce(x.try_cast("long").cast("string"), x.try_cast("decimal(38,0)").cast("string"))
+    return F.concat(F.lit(f"{grid.resolution}:"), text(a["q"]), F.lit(":"), text(a["r"]))
 
 
 def is_grid_cell(cell, grid: HexGrid = DEFAULT_GRID) -> Column:

@@ -58,10 +58,14 @@ def resolve_columns(columns: list[str], pools: dict | None = None, **explicit: s
     return chosen
 
 
+# Digits with an optional sign, point and exponent; a cast alone also takes "43.6f" and "0x1p3".
+DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def parse_coordinate(c: Column, dtype: str) -> Column:
-    """Text or number to double; unparseable text becomes null."""
+    """Text or number to double; text that is not a decimal number becomes null."""
     if dtype == "string":
-        return F.trim(c).try_cast("double")
+        return F.when(F.trim(c).rlike(DECIMAL), F.trim(c).try_cast("double"))
     return c.cast("double")
 
 

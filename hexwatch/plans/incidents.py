@@ -18,6 +18,7 @@ from hexwatch.operators.coverage import coverage_counts as coverage_op
 from hexwatch.operators.coverage import lookback
 from hexwatch.operators.panel import assign_cell, assign_week, cell_week
 from hexwatch.plans import setup as S
+from hexwatch.sources.incidents import read_any, table_path
 from hexwatch.sources.tables import read_table, write_table
 
 
@@ -144,10 +145,10 @@ def _rank_window():
     return Window.orderBy(F.desc("count_90d"), F.asc("cell"))
 
 
-def approx_active_cells(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cells per week (HyperLogLog++, relative error ``rsd``)."""
+def approx_active_cells(spark: SparkSession, folder: str, bits: int = 14) -> DataFrame:
+    """Approximate distinct cells per week, from sketches of ``2**bits`` slots (under 1% standard error)."""
     df = assign_week(assign_cell(S.incidents(spark, folder), S.GRID), S.TZ)
-    return df.groupBy("week_start").agg(F.approx_count_distinct("cell", rsd).cast("long").alias("cells"))
+    return df.groupBy("week_start").agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell", bits)).cast("long").alias("cells"))
 
 
 def map_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +169,8 @@ def map_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Role-to-column mapping of each raw table by the name pools."""
     rows = []
-    for name, df in ((S.INCIDENTS, S.incidents_raw(spark, folder)), (S.FEED, S.feed_raw(spark, folder))):
-        chosen = C.resolve_columns(df.columns)
+    for name in (S.INCIDENTS, S.FEED):
+        chosen = C.resolve_columns(read_any(spark, table_path(folder, name)).columns)
         rows += [(name, role, chosen[role]) for role in C.ROLES]
     return spark.createDataFrame(rows, "table_name string, role string, column_name string")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The police export: one row per offence of a reported event.
@@ -60,20 +61,22 @@ LAYER_FEATURES_SCHEMA = T.StructType(
 def read_any(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read Parquet or CSV chosen by the path suffix.
 
-    CSV has a header; without a schema its types are inferred from the whole
-    file, as a one-off export would be read.
+    A CSV file's columns are found by its header, in any order and case, and
+    then take the types of ``schema``; text that doesn't fit a type, and a
+    column that the file lacks, are null. Without a schema all CSV columns are
+    text, and a Parquet table keeps its own columns.
     """
     lower = path.lower().rstrip("/")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
     if lower.endswith(".csv") or lower.endswith(".csv.gz"):
-        reader = reader.option("header", "true").option("escape", '"')
+        table = spark.read.option("header", "true").option("escape", '"').csv(path)
         if schema is None:
-            reader = reader.option("inferSchema", "true")
-        return reader.csv(path)
+            return table
+        own = {c.lower(): c for c in reversed(table.columns)}
+        return table.select(
+            *((F.col(f"`{own[f.name.lower()]}`") if f.name.lower() in own else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema)
+        )
     if lower.endswith(".parquet") or lower.endswith(".pq"):
-        return reader.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     raise ValueError(f"unsupported table format for {path}: expected .parquet or .csv")
 
 
