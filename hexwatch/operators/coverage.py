@@ -61,7 +61,8 @@ WEEK_S = 7 * 86400
 
 
 def attention_backtest(clean: DataFrame, grid: G.HexGrid = G.DEFAULT_GRID, tz: str = "America/Toronto",
-                       weeks: int = 52, recent_days: int = 14, next_days: int = 7, k: int = 1) -> DataFrame:
+                       weeks: int = 52, recent_days: int = 14, next_days: int = 7, k: int = 1,
+                       groups: list[str] | None = None, last: int | None = None) -> DataFrame:
     """How well the attention cells of the days before each week anticipate that week.
 
     For each local Monday week start W of the ``weeks`` weeks ending with the
@@ -74,12 +75,17 @@ def attention_backtest(clean: DataFrame, grid: G.HexGrid = G.DEFAULT_GRID, tz: s
     an equi-join with the small week table (``weeks`` rows), never a range
     join; copies at one place and time are counted once with a weight, so a
     hot intersection costs one row per distinct time.
+
+    With ``groups``, the values of a ``segment`` column, each segment is
+    judged by its own incidents and has a row for every week. ``last`` gives
+    the latest incident in microseconds when ``clean`` may lack it.
     """
     from hexwatch.functions import timefn
 
     spark = clean.sparkSession
-    last = latest_micros(clean, "dt")
-    schema = "week_start timestamp, next_incidents bigint, hits bigint, covered_cells bigint"
+    last = latest_micros(clean, "dt") if last is None else last
+    by = [] if groups is None else ["segment"]
+    schema = ("segment string, " if by else "") + "week_start timestamp, next_incidents bigint, hits bigint, covered_cells bigint"
     if last is None:
         return spark.createDataFrame([], schema)
     monday = timefn.week_start_date(timefn.local_date(instant_literal(last), tz))
@@ -89,24 +95,27 @@ def attention_backtest(clean: DataFrame, grid: G.HexGrid = G.DEFAULT_GRID, tz: s
     ).withColumn("w", F.unix_seconds("week_start"))
     w0 = week_table.filter(F.col("j") == 0).select("w").first()["w"]
     a = G.axial(F.col("lat"), F.col("lon"), grid)
-    pts = clean.select(F.unix_seconds("dt").alias("t"), a["q"].alias("q"), a["r"].alias("r"))
-    pts = pts.groupBy("q", "r", "t").agg(F.count(F.lit(1)).alias("n"))
-    base = F.floor((F.lit(w0) - F.col("t")) / F.lit(WEEK_S)).cast("int")
     span = recent_days // 7 + 2
+    judged = clean.filter(F.unix_seconds("dt") >= F.lit(w0 - (weeks + span) * WEEK_S))
+    pts = judged.select(*by, F.unix_seconds("dt").alias("t"), a["q"].alias("q"), a["r"].alias("r"))
+    pts = pts.groupBy(*by, "q", "r", "t").agg(F.count(F.lit(1)).alias("n"))
+    base = F.floor((F.lit(w0) - F.col("t")) / F.lit(WEEK_S)).cast("int")
     cand = pts.withColumn("j", F.explode(F.sequence(base - span, base + 2))).filter(
         (F.col("j") >= 0) & (F.col("j") < weeks)
     )
     tagged = cand.join(F.broadcast(week_table.select("j", "w")), "j")
     t, w = F.col("t"), F.col("w")
     prior = tagged.filter((t >= w - recent_days * 86400) & (t < w))
-    nxt = tagged.filter((t >= w) & (t < w + next_days * 86400)).groupBy("j", "q", "r").agg(F.sum("n").alias("n"))
-    own = prior.groupBy("j", "q", "r").agg(F.sum("n").alias("n"))
-    covered = expand_disk(own, k).select("j", "q", "r").distinct()
-    hits = nxt.join(covered, ["j", "q", "r"]).groupBy("j").agg(F.sum("n").alias("hits"))
-    next_counts = nxt.groupBy("j").agg(F.sum("n").alias("next_incidents"))
-    cells = covered.groupBy("j").agg(F.count(F.lit(1)).alias("covered_cells"))
-    out = week_table.join(next_counts, "j", "left").join(hits, "j", "left").join(cells, "j", "left")
+    nxt = tagged.filter((t >= w) & (t < w + next_days * 86400)).groupBy(*by, "j", "q", "r").agg(F.sum("n").alias("n"))
+    own = prior.groupBy(*by, "j", "q", "r").agg(F.sum("n").alias("n"))
+    covered = expand_disk(own, k).select(*by, "j", "q", "r").distinct()
+    hits = nxt.join(covered, [*by, "j", "q", "r"]).groupBy(*by, "j").agg(F.sum("n").alias("hits"))
+    next_counts = nxt.groupBy(*by, "j").agg(F.sum("n").alias("next_incidents"))
+    cells = covered.groupBy(*by, "j").agg(F.count(F.lit(1)).alias("covered_cells"))
+    if groups is not None:
+        week_table = week_table.withColumn("segment", F.explode(F.array(*map(F.lit, groups)).cast("array<string>")))
+    out = week_table.join(next_counts, [*by, "j"], "left").join(hits, [*by, "j"], "left").join(cells, [*by, "j"], "left")
     return out.select(
-        "week_start",
+        *by, "week_start",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("next_incidents", "hits", "covered_cells")],
     )

@@ -23,6 +23,10 @@ from hexwatch.functions.geo import cartesian, haversine_m
 NEIGHBOURS_3D = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
+# The times of all places together are cut into blocks of a week, so that no task holds them all.
+ALL_TIMES_BLOCK_S = 7 * 86400
+
+
 def with_epoch(df: DataFrame, dt: str = "dt", out: str = "t") -> DataFrame:
     """Add epoch seconds of an instant column."""
     return df.withColumn(out, F.unix_seconds(F.col(dt)))
@@ -104,13 +108,18 @@ def close_pairs(
     return out
 
 
+def _pairs_among(n: str) -> Column:
+    """Unordered pairs among ``n`` rows, as a whole number."""
+    return F.shiftright(F.col(n).cast("long") * (F.col(n) - 1), 1)
+
+
 def rows_at_or_before(hist: DataFrame, asks: DataFrame, keys: list[str], block_s: int | None = None,
                       out: str = "rows_before") -> DataFrame:
     """Answer each ask ``keys..., g, t, ...`` with the rows of group g at or before second t.
 
     ``hist`` holds ``keys..., g, t, h`` (h rows of g at second t, one row per
     distinct second).  The asks are merged into each group's ordered times
-    and read the last running count.  Without ``block_s`` a window holds one
+    with no rows of their own and read the running count.  Without ``block_s`` a window holds one
     group's distinct seconds, which a bounded time window (such as a lookback)
     bounds.  With ``block_s`` each group's time axis is cut into blocks and
     the totals of earlier blocks are added, so a window holds one block of
@@ -126,16 +135,15 @@ def rows_at_or_before(hist: DataFrame, asks: DataFrame, keys: list[str], block_s
 
     extra = [c for c in asks.columns if c not in (*keys, "g", "t")]
     data = hist.withColumn("_blk", blk(F.col("t")))
-    w_in = Window.partitionBy(*keys, "g", "_blk").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.select(*keys, "g", "_blk", "t", F.sum("h").over(w_in).alias("_cum"), F.lit(0).alias("_q"),
+    data = data.select(*keys, "g", "_blk", "t", F.col("h").cast("long").alias("h"), F.lit(0).alias("_q"),
                        *[F.lit(None).cast(asks.schema[c].dataType).alias(c) for c in extra])
     asked = asks.withColumn("_blk", blk(F.col("t"))).select(
-        *keys, "g", "_blk", "t", F.lit(None).cast("long").alias("_cum"), F.lit(1).alias("_q"), *extra
+        *keys, "g", "_blk", "t", F.lit(0).cast("long").alias("h"), F.lit(1).alias("_q"), *extra
     )
     w_last = Window.partitionBy(*keys, "g", "_blk").orderBy("t", "_q").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    inside = data.unionByName(asked).withColumn("_seen", F.last("_cum", ignorenulls=True).over(w_last)).filter(
+    inside = data.unionByName(asked).withColumn("_seen", F.sum("h").over(w_last)).filter(
         F.col("_q") == 1
     )
     if blocked:
@@ -194,7 +202,7 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     answered = rows_at_or_before(hist.select(*keys, "g", "t", "h"), asks, keys, block_s).select(
         *keys, (F.col("_w") * F.col("rows_before")).alias("c")
     )
-    same_second = hist.select(*keys, (F.col("h") * (F.col("h") - 1) / 2).alias("c"))
+    same_second = hist.select(*keys, _pairs_among("h").alias("c"))
     parts = answered.unionByName(same_second)
     total = F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("pairs")
     return parts.groupBy(*keys).agg(total) if keys else parts.agg(total)
@@ -253,7 +261,7 @@ def pair_count(
     by = list(by or [])
     if time_s is None:
         s = points.groupBy(*by, "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
-        within = s.select(*by, (F.col("w") * (F.col("w") - 1) / 2).alias("p"))
+        within = s.select(*by, _pairs_among("w").alias("p"))
         pairs = close_pairs(s, distance_m, None, by=by, order_cols=["lat", "lon"])
         both = within.unionByName(pairs.select(*by, (F.col("w_a") * F.col("w_b")).alias("p")))
         total = F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pairs")
@@ -263,7 +271,7 @@ def pair_count(
         hist = points.groupBy(*by, t).agg(F.count(F.lit(1)).alias("h")).select(
             *by, F.lit(0).alias("g"), F.col(t).alias("t"), "h"
         )
-        out = time_band_counts(hist, None, int(time_s), by, block_s=block_s)
+        out = time_band_counts(hist, None, int(time_s), by, block_s=block_s or ALL_TIMES_BLOCK_S)
         return out.filter(F.col("pairs") > 0) if by else out
     hist = points.groupBy(*by, "lat", "lon", t).agg(F.count(F.lit(1)).alias("h")).select(
         *by, F.struct("lat", "lon").alias("g"), F.col(t).alias("t"), "h"
@@ -293,7 +301,7 @@ def pair_count_grid(points: DataFrame, distances: list[float], times_s: list[int
     dmax = max(distances)
     places = points.groupBy(*by, "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
     place_pairs = close_pairs(places, dmax, None, by=by, order_cols=["lat", "lon"]).cache()
-    within = places.groupBy(*by).agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("p"))
+    within = places.groupBy(*by).agg(F.sum(_pairs_among("w")).alias("p"))
 
     spatial_parts = []
     for d in distances:
@@ -307,7 +315,7 @@ def pair_count_grid(points: DataFrame, distances: list[float], times_s: list[int
     times = points.groupBy(*by, t).agg(F.count(F.lit(1)).alias("h")).select(
         *by, F.lit(0).alias("g"), F.col(t).alias("t"), "h", F.explode(thresholds).alias("s")
     )
-    temporal = time_band_counts(times, None, "s", [*by, "s"])
+    temporal = time_band_counts(times, None, "s", [*by, "s"], block_s=ALL_TIMES_BLOCK_S)
 
     combos = F.explode(F.array(*[
         F.struct(F.lit(float(d)).alias("d"), F.lit(int(x)).alias("s")) for d in distances for x in times_s
