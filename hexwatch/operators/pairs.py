@@ -208,6 +208,46 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     return parts.groupBy(*keys).agg(total) if keys else parts.agg(total)
 
 
+def _near_places(points: DataFrame, distance_m: float) -> DataFrame:
+    """``g, gb``: every place of ``points`` with each place within the distance, itself included."""
+    places = points.select("lat", "lon").distinct()
+    pairs = close_pairs(places, distance_m, None, order_cols=["lat", "lon"])
+    a = F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon"))
+    b = F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon"))
+    near = pairs.select(a.alias("g"), b.alias("gb")).unionByName(pairs.select(b.alias("g"), a.alias("gb")))
+    return near.unionByName(places.select(F.struct("lat", "lon").alias("g"), F.struct("lat", "lon").alias("gb")))
+
+
+def linking_pairs(points: DataFrame, distance_m: float, time_s: int, id_col: str = "ref") -> DataFrame:
+    """A few close pairs ``a, b`` that connect the same rows as all close pairs do.
+
+    ``points`` holds ``id_col, lat, lon, t``. Rows of one place and second are
+    linked to the first of them by id. That one is linked to the latest row
+    before it at its own place, and to the latest one up to its second at every
+    place within ``distance_m``, unless that is more than ``time_s`` earlier.
+    Any other close row there is reached through rows of its place in between.
+    A hot place so gives one link a row and near place, not one a pair.
+
+    A window holds the rows of one place over two blocks of ``time_s``.
+    """
+    first = points.groupBy("lat", "lon", "t").agg(F.min(id_col).alias("a"))
+    same = points.join(first, ["lat", "lon", "t"]).where(F.col(id_col) != F.col("a")).select("a", F.col(id_col).alias("b"))
+
+    spots = first.select(F.struct("lat", "lon").alias("g"), "t", F.struct("t", "a").alias("row"))
+    none = F.lit(None).cast(spots.schema["row"].dataType)
+    block = F.floor(F.col("t") / F.lit(int(time_s)))
+    known = spots.select("g", F.explode(F.array(block, block + 1)).alias("block"), "t", "row", none.alias("asks"))
+    until = F.col("t") - (F.col("g") == F.col("gb")).cast("long")
+    asked = spots.join(_near_places(points, distance_m), "g").select(F.col("gb").alias("g"), until.alias("t"), F.col("row").alias("asks"))
+    asked = asked.select("g", block.alias("block"), "t", none.alias("row"), "asks")
+    up_to = Window.partitionBy("g", "block").orderBy("t", F.col("asks").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    found = known.unionByName(asked).withColumn("latest", F.last("row", ignorenulls=True).over(up_to))
+    found = found.where(F.col("asks").isNotNull() & (F.col("asks.t") - F.col("latest.t") <= int(time_s)))
+    return same.unionByName(found.select("asks.a", F.col("latest.a").alias("b")))
+
+
 def earlier_within(points: DataFrame, distance_m: float, time_s: int, id_col: str = "ref",
                    block_s: int | None = None) -> DataFrame:
     """Per row, other rows within ``distance_m`` and in ``[t - time_s, t)`` (strictly earlier).
@@ -220,12 +260,7 @@ def earlier_within(points: DataFrame, distance_m: float, time_s: int, id_col: st
     hist = points.groupBy("lat", "lon", "t").agg(F.count(F.lit(1)).alias("h")).select(
         F.struct("lat", "lon").alias("g"), "t", "h"
     )
-    places = points.select("lat", "lon").distinct()
-    pairs = close_pairs(places, distance_m, None, order_cols=["lat", "lon"])
-    a = F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon"))
-    b = F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon"))
-    near = pairs.select(a.alias("g"), b.alias("gb")).unionByName(pairs.select(b.alias("g"), a.alias("gb")))
-    near = near.unionByName(places.select(F.struct("lat", "lon").alias("g"), F.struct("lat", "lon").alias("gb")))
+    near = _near_places(points, distance_m)
     side = F.explode(F.array(
         F.struct(F.lit(-1).cast("long").alias("d"), F.lit(1).alias("s")),
         F.struct(F.lit(-int(time_s) - 1).cast("long").alias("d"), F.lit(-1).alias("s")),

@@ -59,15 +59,21 @@ def heat_layer(spark: SparkSession, folder: str, days: int = S.LOOKBACK_DAYS, mi
 
 def publish_layer(spark: SparkSession, layer: DataFrame, name: str, props: list[str], order, props_rename=None,
                   folder: str | None = None) -> DataFrame:
-    """Store a layer as Parquet, write its GeoJSON from the stored copy, and return the stored copy."""
-    version = write_table(layer, S.out_path(spark, name + "_table", folder))
+    """Store a layer under the job outputs of ``folder``, see ``store_layer``."""
+    return store_layer(layer, S.out_path(spark, name, folder), props, order, props_rename)
+
+
+def store_layer(layer: DataFrame, path: str, props: list[str], order, props_rename=None) -> DataFrame:
+    """Store a layer as Parquet at ``<path>_table``, write its GeoJSON to ``path`` from the stored copy, and return that."""
+    spark = layer.sparkSession
+    version = write_table(layer, path + "_table")
     stored = spark.read.parquet(version)
     feats = stored
     names = list(props)
     if props_rename:
         feats = stored.withColumns({new: F.col(old) for old, new in props_rename.items()})
         names = [props_rename.get(p, p) for p in props]
-    write_geojson(feats, S.out_path(spark, name, folder), names, order_by=order)
+    write_geojson(feats, path, names, order_by=order)
     return stored
 
 

@@ -37,6 +37,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     return target
 
 
+def new_release(path: str) -> str:
+    """A folder for several outputs that appear together, as one version of ``path``.
+
+    Outputs written inside it are not seen by readers of ``path`` until
+    ``publish_release`` marks it as complete.
+    """
+    return f"{path.rstrip('/')}/{_new_version()}"
+
+
+def publish_release(spark: SparkSession, release: str) -> None:
+    """Make a release the newest version of its path, in one step."""
+    fs, done, _ = _fs(spark, f"{release}/_SUCCESS")
+    fs.create(done, False).close()
+
+
 def list_versions(spark: SparkSession, path: str) -> list[str]:
     """Committed version folders of a table, newest first."""
     fs, p, jvm = _fs(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from hexwatch.operators.chains import component_sizes, connected_components
+from hexwatch.operators.pairs import close_pairs, linking_pairs
 
 
 def _union_find(nodes, edges):
@@ -39,3 +40,20 @@ def test_components_match_union_find(spark):
     assert rows == _union_find(nodes, edges)
     sizes = {r.id: r.size for r in component_sizes(got).collect()}
     assert sizes["n060"] >= 41
+
+
+def test_linking_pairs_connect_what_all_pairs_connect(spark):
+    rnd = random.Random(7)
+    places = [(43.7 + 0.001 * rnd.randrange(12), -79.4 + 0.001 * rnd.randrange(12)) for _ in range(30)]
+    rows = [(f"r{i:03d}", *rnd.choice(places), rnd.randrange(0, 40_000, 50)) for i in range(300)]
+    # Exactly 1000 seconds apart is close, one more is not; three rows share a place and second.
+    rows += [("s1", 10.0, 10.0, 0), ("s2", 10.0, 10.0, 1000), ("s3", 10.0, 10.0, 2001)]
+    rows += [("t1", 20.0, 10.0, 5), ("t2", 20.0, 10.0, 5), ("t3", 20.0, 10.0, 5)]
+    points = spark.createDataFrame(rows, "ref string, lat double, lon double, t long")
+    every = [(r.ref_a, r.ref_b) for r in close_pairs(points, 150.0, 1000, order_cols=["ref"]).collect()]
+    few = [(r.a, r.b) for r in linking_pairs(points, 150.0, 1000).collect()]
+    refs = [r[0] for r in rows]
+    groups = _union_find(refs, few)
+    assert groups == _union_find(refs, every)
+    assert groups["s2"] == "s1" and groups["s3"] == "s3" and groups["t3"] == "t1"
+    assert {frozenset(p) for p in few} <= {frozenset(p) for p in every}

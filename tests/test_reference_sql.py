@@ -39,6 +39,7 @@ CASES = [
     ("space_time_pair_count", KN.space_time_pair_count, KN.SPACE_TIME_PAIR_COUNT_SQL),
     ("coverage_counts", KN.coverage_counts, KN.COVERAGE_COUNTS_SQL),
     ("knox_parameter_grid", KN.knox_parameter_grid, KN.KNOX_PARAMETER_GRID_SQL),
+    ("knox_space_time_profile", KN.knox_space_time_profile, KN.KNOX_SPACE_TIME_PROFILE_SQL),
     ("rolling_knox", KN.rolling_knox, KN.ROLLING_KNOX_SQL),
     ("attention_backtest", KN.attention_backtest, KN.ATTENTION_BACKTEST_SQL),
     ("feed_current_incidents", FE.feed_current_incidents, FE.FEED_CURRENT_INCIDENTS_SQL),
