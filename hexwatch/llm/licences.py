@@ -1,11 +1,13 @@
 """Licence notices in texts, by likeness to known wordings.
 
-Each sentence of a text is compared with the sentences of licence templates by
-the Dice coefficient of their word pairs: twice the shared pairs over all
-pairs. A likeness of at least ``LIKENESS`` bounds how much two sizes may
-differ, so most templates are ruled out by size alone. The same bound says how
-many of a template's pairs must be there; documents without any word of such
-pairs are never split into sentences. All steps are DataFrame operations.
+A text falls into parts at line breaks and sentence ends. A notice may be one
+part or, wrapped over several lines, a run of them, so each run of parts is
+compared with the sentences of licence templates by the Dice coefficient of
+their word pairs: twice the shared pairs over all pairs. A likeness of at least
+``LIKENESS`` bounds how long a run can be. It also says how many of a template's
+pairs must be there: documents without any word of such pairs are never split,
+and only runs with enough pairs close together are compared. All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexwatch.llm.text import read_table
+from hexwatch.llm.workspace import Workspace
 
 #: Least Dice coefficient of a notice.
 LIKENESS = 0.8
@@ -71,36 +74,96 @@ def needles(templates: dict[str, list[str]], likeness: float) -> list[str]:
     return sorted(w for w in found if not any(w != v and v in w for v in found))
 
 
-def _sentences(text: str) -> Column:
-    """Parts of a text between line breaks, or after a full stop, colon, ! or ? and a space."""
-    return F.split(text, r"[\r\n]+|(?<=[.:!?])\s+")
+def reach(template: str, likeness: float) -> int:
+    """Most word pairs, repeated ones included, of a run of several parts that is compared with a template."""
+    return math.floor((len(re.findall("[a-z0-9]+", template.lower())) - 1) * (2 - likeness) / likeness + 1e-9)
+
+
+def _marked_words(text: str) -> Column:
+    """The words of a lower-case text with spaces between; the first one of each part has a bar before it.
+
+    Parts end at line breaks, and at spaces after a full stop, colon, ! or ?.
+    """
+    marked = F.regexp_replace(F.translate(text, "|", " "), r"[\r\n]+|(?<=[.:!?])\s+", "|")
+    spaced = F.regexp_replace(F.regexp_replace(marked, "[^a-z0-9|]+", " "), "[ |]*[|][ |]*", " |")
+    return F.regexp_replace(F.regexp_replace(spaced, "[ |]+$", ""), "^[ |]*", "|")
+
+
+def _pairs(words: Column) -> Column:
+    """Each two words in a row, without bars."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.translate(F.concat_ws(" ", a, b), "|", ""))
+
+
+def _parts(words: str) -> Column:
+    """Where each part starts and ends, where the next one ends, and its words with the next one's first."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).startswith("|"))
+    end = lambda all_starts, i: F.coalesce(F.get(all_starts, i + 1), F.size(words)) - 1
+    cut = lambda all_starts: F.transform(all_starts, lambda s, i: F.struct(s.alias("start"), end(all_starts, i).alias("own_end"), end(all_starts, i + 1).alias("next_end"), F.slice(words, s + 1, end(all_starts, i) - s + 2).alias("words")))
+    return F.flatten(F.transform(F.array(starts), cut))
+
+
+def _runs(hits: str) -> Column:
+    """Runs of parts with at least ``least`` hits, as first and last word: single parts, and longer runs of up to ``reach`` pairs.
+
+    A run starts and ends with a part that has a hit; others only make it less alike.
+    """
+    after = lambda i: F.get(hits, i + F.col("least") - 1)
+    dense = lambda h, i: (after(i)["at"] - h["at"] <= F.col("reach")) | (after(i)["start"] == h["start"])
+    fits = lambda h: lambda k: (k["end"] == h["own_end"]) | (k["end"] - h["start"] <= F.col("reach"))
+    ends = lambda h, i: F.transform(F.filter(F.slice(hits, i + F.col("least"), F.col("reach") + 1), fits(h)), lambda k: F.struct(h["start"].alias("first"), k["end"].alias("last")))
+    none = F.array().cast("array<struct<first:int,last:int>>")
+    return F.array_distinct(F.flatten(F.transform(hits, lambda h, i: F.when(dense(h, i), ends(h, i)).otherwise(none))))
+
+
+def _apart(runs: DataFrame, *keys: str) -> DataFrame:
+    """Of runs that overlap, the closest to its template, then the closest of those apart from it, and so on."""
+    in_order = Window.partitionBy(*keys).orderBy("first", "last")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    islands = runs.withColumn("new", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+    islands = islands.withColumn("island", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    run = F.struct((-F.col("likeness")).alias("unlike"), (F.col("last") - F.col("first")).alias("length"), "first", "last", "licence")
+    found = islands.groupBy("doc_id", "doc", *(k for k in keys if k != "doc"), "island").agg(F.sort_array(F.collect_set(run)).alias("runs"))
+    is_apart = lambda taken, r: ~F.exists(taken, lambda t: (t["first"] <= r["last"]) & (r["first"] <= t["last"]))
+    taken = F.aggregate("runs", F.slice("runs", 1, 0), lambda taken, r: F.when(is_apart(taken, r), F.concat(taken, F.array(r))).otherwise(taken))
+    return found.select("doc_id", "doc", F.explode(taken).alias("run")).select("doc_id", "doc", "run.licence", (-F.col("run.unlike")).alias("likeness"))
 
 
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
     """``doc_id, licence, likeness, n_sentences`` for each licence that a document shows.
 
-    ``likeness`` is that of its closest sentence and ``n_sentences`` counts all
-    that are close enough. Null and empty texts show none. Rows with equal id
-    and text are reported once; an empty table gives an empty result.
+    ``likeness`` is that of its closest notice and ``n_sentences`` counts all
+    that are close enough and don't overlap. Null and empty texts show none.
+    Rows with equal id and text are reported once; an empty table gives an
+    empty result.
     """
     spark = docs.sparkSession
-    rows = [(i, name, len(word_pairs(t)), p) for i, (name, t) in enumerate((n, t) for n, ts in templates.items() for t in ts) for p in sorted(word_pairs(t))]
-    known = spark.createDataFrame(rows, "template int, licence string, size int, pair string")
-
-    low = lambda c: F.lower(c)
-    has_needle = lambda c: F.expr(" or ".join(f"contains({c}, '{w}')" for w in needles(templates, likeness)))
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), low(F.col("text")).alias("text")).where(has_needle("text"))
-    parts = texts.select("doc_id", "doc", F.posexplode(_sentences("text")).alias("at", "part")).where(has_needle("part"))
-    words = F.array_remove(F.split("part", "[^a-z0-9]+"), "")
-    pairs = F.array_distinct(F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
-    own = parts.select("doc_id", "doc", "at", words.alias("w")).select("doc_id", "doc", "at", pairs.alias("pairs")).withColumn("n", F.size("pairs"))
-
-    # Sizes a and b allow a likeness of 2 min(a, b) / (a + b) at most.
-    close = 2 * F.least("n", "size") >= likeness * (F.col("n") + F.col("size")) - 1e-9
-    shared = own.select("doc_id", "doc", "at", "n", F.explode("pairs").alias("pair")).join(F.broadcast(known), "pair").where(close)
-    dice = shared.groupBy("doc_id", "doc", "at", "n", "template", "licence", "size").agg(F.count_distinct("pair").alias("both"))
-    dice = dice.withColumn("likeness", 2 * F.col("both") / (F.col("n") + F.col("size"))).where(F.col("likeness") >= likeness - 1e-9)
-    return dice.groupBy("doc_id", "doc", "licence").agg(F.max("likeness").alias("likeness"), F.count_distinct("at").alias("n_sentences")).drop("doc")
+    most = (2 - likeness) / likeness
+    rows = []
+    for i, (name, text) in enumerate((n, t) for n, ts in templates.items() for t in ts):
+        pairs = sorted(word_pairs(text))
+        rows.append((i, name, pairs, math.ceil(len(pairs) / most - 1e-9), reach(text, likeness)))
+    known = spark.createDataFrame(rows, "template int, licence string, known array<string>, least int, reach int")
+
+    has_needle = F.expr(" or ".join(f"contains(text, '{w}')" for w in needles(templates, likeness)))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), F.lower("text").alias("text")).where(has_needle)
+    words = Workspace(spark, "licences").keep(texts.select("doc_id", "doc", _marked_words("text").alias("words")), "words")
+
+    parts = words.select("doc", F.split("words", " ").alias("w")).select("doc", F.explode(_parts("w")).alias("p")).select("doc", "p.*")
+    pairs = parts.select("doc", "start", "own_end", "next_end", F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+    at = F.col("start") + F.col("at")
+    hit = F.struct(at.alias("at"), "start", "own_end", F.when(at < F.col("own_end"), F.col("own_end")).otherwise(F.col("next_end")).alias("end"))
+    hits = pairs.join(F.broadcast(known.select("template", "least", "reach", F.explode("known").alias("pair"))), "pair")
+    hits = hits.groupBy("doc", "template", "least", "reach").agg(F.size(F.collect_set("pair")).alias("both"), F.sort_array(F.collect_set(hit)).alias("hits")).where("both >= least")
+    runs = hits.select("doc", "template", _runs("hits").alias("runs")).where(F.size("runs") > 0)
+
+    # Texts are joined as strings, which take less room than arrays, and split once for all runs.
+    cut = lambda w: F.transform("runs", lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"), F.slice(w, r["first"] + 1, r["last"] - r["first"] + 1).alias("words")))
+    cut = F.flatten(F.transform(F.array(F.split("words", " ")), cut))
+    found = words.join(runs, "doc").select("doc_id", "doc", "template", F.explode(cut).alias("r")).select("doc_id", "doc", "template", "r.first", "r.last", F.array_distinct(_pairs(F.col("r.words"))).alias("own"))
+    dice = 2 * F.size(F.array_intersect("own", "known")) / (F.size("own") + F.size("known"))
+    found = found.join(F.broadcast(known), "template").select("doc_id", "doc", "licence", "first", "last", dice.alias("likeness")).where(F.col("likeness") >= likeness - 1e-9)
+    return _apart(found, "doc", "licence").groupBy("doc_id", "doc", "licence").agg(F.max("likeness").alias("likeness"), F.count(F.lit(1)).alias("n_sentences")).drop("doc")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
