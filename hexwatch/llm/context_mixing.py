@@ -2,7 +2,7 @@
 
 The model reads a text byte by byte, each byte as eight bits. For each bit, one
 predictor for each context of zero to four bytes gives a probability from how
-often it saw a 0 or a 1 there; contexts share one hashed table. The predictions
+often it saw a 0 or a 1 there; each context has counts of its own. The predictions
 are mixed in the logistic domain with weights that a gate selects: the bits of
 the current byte so far. Weights are learned online, one small step after
 another, and a last table refines the mixture by how probable it said each bit
@@ -10,7 +10,10 @@ was and how often that came true.
 
 A byte's probability depends on the four bytes before it alone. So the corpus
 is counted as distinct 5-byte strings, learned from and scored once for each
-of them, and the texts are scored by looking their strings up. For this the
+of them, and the texts are scored by looking their strings up. The counts of
+its contexts are kept with each string: strings that share the two bytes before
+the last one are counted together, which covers all longer contexts, and the
+shorter ones have 65,536 different strings at most. To score the texts, the
 documents are dealt into blocks of bounded size; each block gets the counts of
 its own words and the scores of its own strings, and no task needs those of
 the whole corpus.
@@ -26,14 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hexwatch.llm.text import LOWER, StringHashes, Words, mix, pieces, read_table, row_sums, utf8
+from hexwatch.llm.text import LOWER, StringHashes, Words, pieces, read_table, row_sums, utf8
 from hexwatch.llm.workspace import Workspace
 
 BLOCK_BYTES = 32 << 20
 #: Bytes of the longest context.
 ORDER = 4
-#: Slots of the table that all contexts share.
-SLOTS = 1 << 21
+#: Distinct strings whose contexts are counted together, about.
+BLOCK_STRINGS = 1 << 16
 #: Part of the mean gradient that each step of learning follows.
 RATE = 0.1
 #: Added to both counts of a context.
@@ -93,19 +96,48 @@ def _count_block(key: tuple, table: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def _slots(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each string and bit of its last byte: the slot of each context, the gate and the bit."""
+def _bits(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each string and bit of its last byte: the gate and the bit."""
     byte = (strings & np.uint64(255)).astype(np.int64)
     shift = np.arange(7, -1, -1)
-    gate = (byte[:, None] | 256) >> (shift + 1)
-    contexts = np.stack([(strings >> np.uint64(8)) & np.uint64((1 << 8 * k) - 1) for k in range(ORDER + 1)], axis=1)
-    contexts = mix(contexts * np.uint64(8) + np.arange(ORDER + 1, dtype=np.uint64))
-    slots = mix(contexts[:, None, :] + gate[:, :, None].astype(np.uint64)) % np.uint64(SLOTS)
-    return slots.astype(np.int64), gate, (byte[:, None] >> shift) & 1
+    return (byte[:, None] | 256) >> (shift + 1), (byte[:, None] >> shift) & 1
 
 
-def _logit(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+def context_sums(strings: np.ndarray, n: np.ndarray, orders: range) -> np.ndarray:
+    """For each string, length of context and number of bits from 0 to 8: how often that context came before a byte that starts with the same bits."""
+    sums = np.zeros((len(strings), len(orders), 9), dtype=np.int64)
+    for i, k in enumerate(orders if len(strings) else ()):
+        keys = strings & np.uint64((1 << 8 * (k + 1)) - 1)
+        order = np.argsort(keys)
+        keys, own = keys[order], n[order]
+        for bits in range(9):
+            start = keys >> np.uint64(8 - bits)
+            new = np.flatnonzero(np.append(True, start[1:] != start[:-1]))
+            sums[order, i, bits] = np.repeat(np.add.reduceat(own, new), np.diff(np.append(new, len(keys))))
+    return sums
+
+
+def with_context_sums(strings: DataFrame) -> DataFrame:
+    """``key, n`` of distinct strings with ``sums``, the :func:`context_sums` of all contexts, laid end to end."""
+    found = strings.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("strings")).toArrow()
+    n = np.zeros(1 << 16, dtype=np.int64)
+    n[found["pair"].to_numpy()] = found["n"].to_numpy()
+    short = strings.sparkSession.sparkContext.broadcast(context_sums(np.arange(1 << 16, dtype=np.uint64), n, range(2)))
+    blocks = max(1, -(-int(found["strings"].to_numpy().sum()) // BLOCK_STRINGS))
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy().view(np.uint64)
+        sums = np.concatenate([short.value[(keys & np.uint64(0xFFFF)).astype(np.int64)], context_sums(keys, table["n"].to_numpy(), range(2, ORDER + 1))], axis=1)
+        ends = np.arange(len(keys) + 1, dtype=np.int32) * (9 * (ORDER + 1))
+        return pa.table({"key": table["key"], "n": table["n"], "sums": pa.ListArray.from_arrays(ends, sums.ravel())})
+
+    block = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(blocks))
+    return strings.groupBy(block).applyInArrow(count, "key long, n long, sums array<long>")
+
+
+def _strings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of a batch, their counts and the sums of their contexts."""
+    return batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy().astype(np.float64), batch.column("sums").flatten().to_numpy().reshape(-1, ORDER + 1, 9)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -114,18 +146,16 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Counts of 0 and 1 by slot, mixing weights by gate, and the refining table."""
+    """Mixing weights by gate, and the refining table."""
 
-    counts: np.ndarray
     weights: np.ndarray
     refined: np.ndarray | None = None
 
-    def inputs(self, slots: np.ndarray, bits: np.ndarray | None = None) -> np.ndarray:
-        """Log odds by context. With ``bits``, as they were before one occurrence with these bits."""
-        zero, one = self.counts[0][slots], self.counts[1][slots]
-        if bits is not None:
-            one, zero = np.maximum(one - bits[..., None], 0), np.maximum(zero - 1 + bits[..., None], 0)
-        return np.log((one + PRIOR) / (zero + PRIOR))
+    def inputs(self, sums: np.ndarray, bits: np.ndarray, seen: int = 0) -> np.ndarray:
+        """Log odds by bit and context, as they were before ``seen`` occurrences of the string."""
+        same, other = sums[..., 1:], sums[..., :-1] - sums[..., 1:]
+        odds = np.log((np.maximum(same - seen, 0) + PRIOR) / (other + PRIOR))
+        return odds.swapaxes(1, 2) * (2 * bits - 1)[..., None]
 
     def mixture(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.einsum("...k,...k->...", inputs, self.weights[gate])
@@ -133,10 +163,10 @@ class Model:
     def classes(self, odds: np.ndarray) -> np.ndarray:
         return np.clip(np.rint(2 * odds) + CLASSES // 2, 0, CLASSES - 1).astype(np.int64)
 
-    def log10(self, strings: np.ndarray) -> np.ndarray:
+    def log10(self, strings: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Log probability of each string's last byte after the others."""
-        slots, gate, bits = _slots(strings)
-        odds = self.mixture(self.inputs(slots), gate)
+        gate, bits = _bits(strings)
+        odds = self.mixture(self.inputs(sums, bits), gate)
         p = _squash(odds)
         if self.refined is not None:
             p = (p + self.refined[gate, self.classes(odds)]) / 2
@@ -144,38 +174,21 @@ class Model:
 
 
 def learn(totals: DataFrame) -> Model:
-    """A model from ``key, n``: the distinct strings of the training texts and their counts.
+    """A model from ``key, n, sums``: the distinct strings of the training texts, their counts and those of their contexts.
 
-    What reaches the driver is of fixed size: the slot table, the weights and
-    the refining table.
+    What reaches the driver is of fixed size: the weights and the refining table.
     """
     sc = totals.sparkSession.sparkContext
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, SLOTS))
-        for batch in batches:
-            slots, _, bits = _slots(batch.column("key").to_numpy().view(np.uint64))
-            n = np.broadcast_to(batch.column("n").to_numpy().astype(np.float64)[:, None, None], slots.shape)
-            np.add.at(seen, (np.broadcast_to(bits[:, :, None], slots.shape).ravel(), slots.ravel()), n.ravel())
-        used = np.flatnonzero(seen.any(axis=0))
-        for i in range(0, len(used), 10_000):
-            own = used[i : i + 10_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(seen[0, own]), pa.array(seen[1, own])], names=["slot", "zeros", "ones"])
-
-    table = totals.mapInArrow(count, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
-    counts = np.zeros((2, SLOTS), dtype=np.float32)
-    counts[:, table["slot"].to_numpy()] = table["zeros"].to_numpy(), table["ones"].to_numpy()
-    model = Model(counts, np.full((256, ORDER + 1), 0.25))
-    start = sc.broadcast(model)
+    model = Model(np.full((256, ORDER + 1), 0.25))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total = Model(start.value.counts, start.value.weights.copy()), 0.0
+        own, total = Model(np.full((256, ORDER + 1), 0.25)), 0.0
         for batch in batches:
-            strings, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy().astype(np.float64)
+            strings, n, sums = _strings(batch)
             total += n.sum()
             for i in range(0, len(strings), 256):
-                slots, gate, bits = _slots(strings[i : i + 256])
-                x = own.inputs(slots, bits)
+                gate, bits = _bits(strings[i : i + 256])
+                x = own.inputs(sums[i : i + 256], bits, seen=1)
                 times = np.broadcast_to(n[i : i + 256, None], bits.shape)
                 step = np.zeros_like(own.weights)
                 np.add.at(step, gate, ((bits - _squash(own.mixture(x, gate))) * times)[..., None] * x)
@@ -190,9 +203,9 @@ def learn(totals: DataFrame) -> Model:
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = mixed.value, np.zeros((2, 256, CLASSES))
         for batch in batches:
-            slots, gate, bits = _slots(batch.column("key").to_numpy().view(np.uint64))
-            n = np.broadcast_to(batch.column("n").to_numpy().astype(np.float64)[:, None], bits.shape)
-            np.add.at(seen, (bits, gate, own.classes(own.mixture(own.inputs(slots, bits), gate))), n)
+            strings, n, sums = _strings(batch)
+            gate, bits = _bits(strings)
+            np.add.at(seen, (bits, gate, own.classes(own.mixture(own.inputs(sums, bits, seen=1), gate))), np.broadcast_to(n[:, None], bits.shape))
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen.flat[used])], names=["cell", "n"])
 
@@ -245,17 +258,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = work.keep(counted.withColumn("n", F.sum("n").over(Window.partitionBy("key", "is_word"))), "counted")
     totals = counted.groupBy("is_word", "key").agg(F.max("n").alias("n"))
     strings = work.keep(totals.where("not is_word").select("key", "n"), "strings")
+    strings = work.keep(with_context_sums(strings), "contexts")
     model = docs.sparkSession.sparkContext.broadcast(learn(strings.where("n > 0")))
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("key")
-            yield pa.RecordBatch.from_arrays([keys, pa.array(model.value.log10(keys.to_numpy().view(np.uint64)))], names=["key", "value"])
+            keys, _, sums = _strings(batch)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(model.value.log10(keys, sums))], names=["key", "value"])
 
     known = counted.where("is_word and n > 0").groupBy("key").agg(F.max("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     n_all, n_distinct = int(known[0]), int(known[1])
     words = counted.where("is_word").select("block", "is_word", "key", F.col("n").cast("double").alias("value"))
-    scored = counted.where("not is_word").select("block", "is_word", "key").join(strings.select("key").mapInArrow(value, "key long, value double"), "key")
+    scored = counted.where("not is_word").select("block", "is_word", "key").join(strings.mapInArrow(value, "key long, value double"), "key")
     values = words.unionByName(scored)
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from hexwatch.llm.context_mixing import Model, _slots, byte_strings, document_scores, score_texts
+from hexwatch.llm.context_mixing import Model, byte_strings, context_sums, document_scores, score_texts, with_context_sums
 from hexwatch.llm.text import read_table, utf8
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -40,10 +40,27 @@ def test_strings_of_texts():
 
 def test_next_byte_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
-    model = Model(rng.integers(0, 9, (2, 1 << 21)).astype(np.float32), rng.random((256, 5)), rng.random((256, 33)))
+    model = Model(rng.random((256, 5)), rng.random((256, 33)))
     after = np.uint64(int.from_bytes(b"abcd\0", "big")) + np.arange(256, dtype=np.uint64)
-    assert abs((10 ** model.log10(after)).sum() - 1) < 1e-9
-    assert _slots(after)[0].shape == (256, 8, 5)
+    sums = context_sums(after, rng.integers(0, 9, 256), range(5))
+    assert sums.shape == (256, 5, 9)
+    assert abs((10 ** model.log10(after, sums)).sum() - 1) < 1e-9
+
+
+def test_contexts_never_share_counts(spark):
+    import pyarrow as pa
+
+    # Random strings, made up for the test: their contexts want more than two million pairs of counts.
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 1 << 40, 300_000))
+    n = rng.integers(0, 5, len(keys))
+    found = with_context_sums(spark.createDataFrame(pa.table({"key": keys, "n": n}))).toArrow().sort_by("key")
+    assert found["key"].to_numpy().tolist() == keys.tolist() and found["n"].to_numpy().tolist() == n.tolist()
+    sums = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, 5, 9)
+    for order in range(5):
+        for bits in range(9):
+            _, group = np.unique((keys & ((1 << 8 * (order + 1)) - 1)) >> (8 - bits), return_inverse=True)
+            assert (sums[:, order, bits] == np.bincount(group, n)[group]).all()
 
 
 def test_model_beats_byte_frequencies_on_held_out_texts(spark, sf01):
