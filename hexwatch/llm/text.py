@@ -102,12 +102,13 @@ class Words:
     """Where the words of some texts begin and end, and to which text each belongs.
 
     ``start``, ``end`` and ``row`` have one entry a word; ``first`` gives the
-    n + 1 borders between the texts' words.
+    n + 1 borders between the texts' words. ``is_gap`` says of each byte
+    whether it ends a word.
     """
 
-    def __init__(self, data: np.ndarray, borders: np.ndarray):
+    def __init__(self, data: np.ndarray, borders: np.ndarray, is_gap: np.ndarray = IS_GAP):
         inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = ~IS_GAP[data]
+        inside[1:-1] = ~is_gap[data]
         border = np.zeros(len(data) + 1, dtype=bool)
         border[borders] = True
         self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
