@@ -1,50 +1,51 @@
-"""Connected components of a pair graph by iterative min-label propagation.
-
-Each node starts labelled with its own id.  Every round, each edge offers
-the smaller of its two labels to both ends, each node keeps the smallest
-label it is offered, and labels then jump one level (a node adopts its
-label's label), which roughly halves the remaining distance per round.  The
-loop stops when no label changes; each round is checkpointed in the shared
-checkpoint folder so lineage stays short and a lost executor replays one
-round, not the whole loop.  Every step is a join or a grouped minimum, so no
-component is ever gathered into one task.
+"""Connected components of a pair graph by randomised contraction.
+
+In each round every node picks, among itself and its neighbours, the one that
+comes first in a random order drawn for the round, and the edges are redrawn
+between the picked nodes. A round leaves about two thirds of the nodes or fewer,
+however long a chain is, so the rounds grow with the logarithm of the graph
+and all of them together cost little more than the first. Walking back through
+the picks then gives each node its component.
+
+Each round is checkpointed in the shared checkpoint folder, so a lost executor
+replays one round. Every step is a join or a grouped minimum: no component is
+ever gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexwatch.session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "a", dst: str = "b",
-                         max_rounds: int | None = None) -> DataFrame:
-    """``id, component`` (the smallest id of its component) for every node.
-
-    ``max_rounds`` only guards against a non-converging input; the result is
-    exact whenever the loop ends by convergence, and a ``RuntimeError`` is
-    raised otherwise.
-    """
-    labels = cut_lineage(nodes.select(F.col(node).alias("id")).distinct().withColumn("label", F.col("id")))
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "a", dst: str = "b") -> DataFrame:
+    """``id, component`` (the smallest id of its component) for every node."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
     e = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    rounds = 0
-    while True:
-        rounds += 1
-        offers = e.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label")
-        proposed = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = proposed.alias("p").join(
-            proposed.select(F.col("id").alias("lid"), F.col("label").alias("ll")), F.col("p.label") == F.col("lid"), "left"
-        ).select(F.col("p.id").alias("id"), F.least(F.col("p.label"), F.coalesce(F.col("ll"), F.col("p.label"))).alias("label"))
-        new = cut_lineage(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    picks: list[DataFrame] = []
+    while not e.isEmpty():
+
+        def place(c: str, drawn: int = len(picks)) -> Column:
+            return F.struct(F.xxhash64(F.lit(drawn), c).alias("at"), F.col(c).alias("id"))
+
+        nearest = e.groupBy("a").agg(F.min(place("b")).alias("near"))
+        pick = cut_lineage(nearest.select(F.col("a").alias("id"), F.least("near", place("a"))["id"].alias("pick")))
+        picks.append(pick)
+        ends = e.join(pick.toDF("a", "to_a"), "a").join(pick.toDF("b", "to_b"), "b")
+        e = cut_lineage(ends.filter("to_a != to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
+
+    ids = nodes.select(F.col(node).alias("id")).distinct()
+    if not picks:
+        return ids.withColumn("component", F.col("id"))
+    last = picks.pop()
+    while picks:
+        step = picks.pop()
+        last = cut_lineage(step.join(last.toDF("pick", "end"), "pick", "left").select("id", F.coalesce("end", "pick").alias("pick")))
+    labels = ids.join(last, "id", "left").select("id", F.coalesce("pick", "id").alias("end"))
+    least = labels.groupBy("end").agg(F.min("id").alias("component"))
+    return cut_lineage(labels.join(least, "end").select("id", "component"))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

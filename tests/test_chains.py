@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from hexwatch.operators import chains
 from hexwatch.operators.chains import component_sizes, connected_components
 from hexwatch.operators.pairs import close_pairs, linking_pairs
+from hexwatch.session import cut_lineage
 
 
 def _union_find(nodes, edges):
@@ -42,6 +44,23 @@ def test_components_match_union_find(spark):
     assert sizes["n060"] >= 41
 
 
+def test_long_path_takes_few_rounds(spark, monkeypatch):
+    ids = random.Random(1).sample(range(10**9), 4000)
+    edges = list(zip(ids, ids[1:])) + [(7, 7)]
+    cuts = []
+    monkeypatch.setattr(chains, "cut_lineage", lambda df: cuts.append(1) or cut_lineage(df))
+    got = connected_components(spark.createDataFrame([(i,) for i in [*ids, 7, -3]], "id long"), spark.createDataFrame(edges, "a long, b long"))
+    assert {r.id: r.component for r in got.collect()} == _union_find([*ids, 7, -3], edges)
+    # Two cuts a round, one on the way back.
+    assert len(cuts) < 3 * 30
+
+
+def test_no_edges_and_no_nodes(spark):
+    none = spark.createDataFrame([], "a long, b long")
+    assert connected_components(spark.createDataFrame([(4,)], "id long"), none).collect() == [(4, 4)]
+    assert connected_components(none.toDF("id", "x"), none).collect() == []
+
+
 def test_linking_pairs_connect_what_all_pairs_connect(spark):
     rnd = random.Random(7)
     places = [(43.7 + 0.001 * rnd.randrange(12), -79.4 + 0.001 * rnd.randrange(12)) for _ in range(30)]
