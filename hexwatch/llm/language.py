@@ -13,7 +13,6 @@ chosen by a hash of the id.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,10 @@ ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
 EPOCHS = 3
 UNDETERMINED = "und"
 
-_HAS_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs such as a raised 2 or a half are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 def slot_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -73,9 +75,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without a letter."""
-        if not text or not _HAS_LETTER.search(text):
-            return UNDETERMINED, 0.0
-        if not self.languages:
+        if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         p = _softmax(self.logits(text) / self.temperature)
         best = int(p.argmax())
@@ -143,7 +143,7 @@ def train(labelled: DataFrame) -> Model:
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20)
     sample = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("doc_id", "text", "lang")
 
-    # The features are made where the rows are; only the small sample itself is gathered.
+    # Only this sample is gathered; its features are made here.
     rows = sorted((r.doc_id if r.doc_id is not None else -1, r.text or "", r.lang) for r in sample.collect())
     return fit([(text, lang) for _, text, lang in rows], idf)
 

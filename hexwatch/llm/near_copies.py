@@ -158,7 +158,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     mixed = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("band")
     left = work.keep(grouped.join(mixed, "band", "left_semi").select("band", "node", "n_shingles", "bits0", "bits1", "component"), "open")
     nodes = left.groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_list("band")).alias("bands"))
-    shingles = work.keep(sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("shingle")), "shingles")
+    # Repeated rows have stored their set repeatedly.
+    own = sets.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    shingles = work.keep(own.select("node", F.explode("shingles").alias("shingle")), "shingles")
     rare = work.keep(shingles.join(shingles.groupBy("shingle").count().where(F.col("count") <= RARE), "shingle").select("node", "shingle"), "rare")
     nodes = nodes.join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("n_rare")), "node", "left")
     nodes = work.keep(nodes.withColumn("common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))).drop("n_rare"), "nodes")

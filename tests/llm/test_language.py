@@ -16,10 +16,10 @@ def test_held_out_accuracy(spark, sf01):
 
 def test_odd_rows_and_no_labels(spark):
     # Made up for the test.
-    rows = [(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, None, "en"), (None, "the end", "en"), (5, "12 34 !", None), (5, "12 34 !", None), (6, "", "fr")]
+    rows = [(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, None, "en"), (None, "the end", "en"), (5, "12 34 !", None), (5, "12 34 !", None), (5, "12 ² ½ ①", None), (6, "", "fr")]
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, lang string, score double")
     found = identify(docs, train(docs)).collect()
-    assert {r.lang_pred for r in found if r.doc_id in (3, 5, 6)} == {"und"} and len(found) == 7
+    assert {r.lang_pred for r in found if r.doc_id in (3, 5, 6)} == {"und"} and len(found) == 8
     assert {r.lang_pred for r in found if r.doc_id in (1, 2)} == {"en", "fr"}
     assert all(0 <= r.score <= 1 for r in found)
     nothing = train(docs.limit(0))

@@ -60,6 +60,14 @@ def test_groups_equal_brute_force(spark):
     assert found == brute_force(rows)
 
 
+def test_repeated_rows_lose_no_link(spark):
+    rows = made_up_documents()
+    docs = spark.createDataFrame([(t, d) for d, t in rows for _ in range(3)], "text string, doc_id long")
+    found = near_copies(docs).collect()
+    assert len(found) == 3 * len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(3, text), (3, text), (5, text), (None, text), (None, None)], "doc_id long, text string")
