@@ -33,7 +33,7 @@ SHARE = 50
 #: Phrases listed for a language.
 TOP = 2000
 #: Phrases in one trie; more take further tries, each with its own pass over the texts.
-TRIE_PHRASES = 1 << 21
+TRIE_PHRASES = 1 << 18
 #: Keys that a task gathers before it passes them on.
 GATHERED = 1 << 21
 #: Bits of the filters for frequent words and pairs. Their size is fixed; a fuller one lets more candidates through.
@@ -185,7 +185,7 @@ class Trie:
         used = np.arange(3) < size[:, None]
         self.vocabulary = np.unique(phrases[used])
         codes = np.where(used, np.searchsorted(self.vocabulary, phrases), 0)
-        symbols = np.stack([codes >> 16, codes >> 8 & 255, codes & 255], axis=2).reshape(len(phrases), 9)
+        symbols = np.stack([codes >> 16, codes >> 8 & 255, codes & 255], axis=2).astype(np.uint8).reshape(len(phrases), 9)
         order = np.lexsort(symbols.T[::-1])
         symbols, size = symbols[order], size[order]
 
@@ -215,7 +215,7 @@ class Trie:
         rng = np.random.default_rng(0)
         order = np.argsort(parent[1:], kind="stable") + 1
         heads, first, width = np.unique(parent[order], return_index=True, return_counts=True)
-        wide = width > 16
+        wide = width > 32
         slots = 256 * (int(wide.sum()) + 2) + 2 * n
         taken, owner = np.zeros(slots, bool), np.zeros(slots, np.int64)
         slot, base = np.zeros(n, np.int64), np.zeros(n, np.int64)
@@ -228,7 +228,7 @@ class Trie:
             taken[slot[child]] = True
 
         put(np.flatnonzero(wide), 256 * np.arange(wide.sum()))
-        for k in range(16, 1, -1):
+        for k in range(32, 1, -1):
             left = np.flatnonzero(width == k)
             while len(left):
                 at = rng.integers(0, slots - 256, len(left))
@@ -244,27 +244,27 @@ class Trie:
         slot[0] = free[0]
         return slot, base
 
-    def count(self, key: np.ndarray, joined: np.ndarray, total: np.ndarray) -> None:
-        """Add the phrases among some words to ``total``, by number."""
-        code = np.minimum(np.searchsorted(self.vocabulary, key), len(self.vocabulary) - 1)
-        known = self.vocabulary[code] == key
-        at, state = np.arange(len(key)), np.full(len(key), self.root, dtype=np.int32)
+    def count(self, key: np.ndarray, joined: np.ndarray, at: np.ndarray, total: np.ndarray) -> None:
+        """Add the phrases that start at positions ``at`` of some words to ``total``, by number."""
+        state = np.full(len(at), self.root, dtype=np.int32)
         for word in range(3):
             if word:
                 on = joined[at + word - 1]
                 at, state = at[on], state[on]
-            on = known[at + word]
-            at, state = at[on], state[on]
+            code = np.minimum(np.searchsorted(self.vocabulary, key[at + word]), len(self.vocabulary) - 1)
+            on = self.vocabulary[code] == key[at + word]
+            at, state, code = at[on], state[on], code[on]
             for shift in (16, 8, 0):
-                to = self.base[state] + (code[at + word] >> shift & 255)
+                to = self.base[state] + (code >> shift & 255)
                 on = self.check[to] == state
-                at, state = at[on], to[on]
+                at, state, code = at[on], to[on], code[on]
             phrase = self.phrase[state]
             total += np.bincount(phrase[phrase >= 0], minlength=len(total))
 
 
-def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` of one slice with the number of their occurrences, ``a``."""
+def _counted(texts: DataFrame, phrases: DataFrame, slices: int, part: int, work: Workspace) -> DataFrame:
+    """The ``phrases`` whose first word falls in one slice, with the number of their occurrences, ``a``."""
+    phrases = phrases.where(F.pmod("first", F.lit(slices)) == part)
     rows = phrases.select("size", "first", "second", "third").distinct().toArrow()
     if not rows.num_rows:
         return phrases.withColumn("a", F.lit(0).cast("long"))
@@ -275,12 +275,15 @@ def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         own, keys = trie.value
         total = np.zeros(len(keys), dtype=np.int64)
         for key, joined in _words(batches):
-            own.count(key, joined, total)
+            own.count(key, joined, np.flatnonzero(key.view(np.int64) % slices == part), total)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([*(pa.array(keys[found, i]) for i in range(3)), pa.array(total[found])], names=["first", "second", "last", "a"])
 
     a = texts.mapInArrow(count, "first long, second long, last long, a long").groupBy("first", "second", "last").agg(F.sum("a").alias("a"))
-    return phrases.withColumn("last", F.coalesce("third", F.lit(0))).join(a, ["first", "second", "last"]).drop("last")
+    counted = phrases.withColumn("last", F.coalesce("third", F.lit(0))).join(a.where(F.col("a") >= LEAST), ["first", "second", "last"]).drop("last")
+    counted = work.keep(counted, f"counted-{part}")
+    trie.unpersist()
+    return counted
 
 
 def _score(l: str, r: str) -> Column:
@@ -306,9 +309,7 @@ def collocations(docs: DataFrame) -> DataFrame:
 
     phrases = work.keep(candidates(texts, words, work), "candidates")
     slices = max(1, -(-phrases.count() // TRIE_PHRASES))
-    part = F.pmod(F.xxhash64("first"), F.lit(slices))
-    counted = reduce(DataFrame.unionByName, (_counted(texts, phrases.where(part == i)) for i in range(slices)))
-    counted = work.keep(counted.where(F.col("a") >= LEAST), "counted")
+    counted = reduce(DataFrame.unionByName, (_counted(texts, phrases, slices, i, work) for i in range(slices)))
 
     one = words.select("key", F.col("n").alias("f"))
     two = counted.where("size = 2").select("first", "second", F.col("a").alias("f"))

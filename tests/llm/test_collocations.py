@@ -70,7 +70,7 @@ def test_trie_counts_phrases():
     text = rng.integers(1, 402, 20_000).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     joined = rng.random(len(text)) < 0.9
     joined[-1] = False
-    collocations.Trie(keys, size).count(text, joined, total)
+    collocations.Trie(keys, size).count(text, joined, np.arange(len(text)), total)
     expected = Counter()
     for i in range(len(text)):
         if joined[i]:
