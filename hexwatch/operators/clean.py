@@ -190,6 +190,7 @@ def clean_incidents(
     pattern: str | None = None,
     observation: Observation | None = None,
     id_col: str | None = "EVENT_UNIQUE_ID",
+    keep: tuple[str, ...] = (),
     **explicit,
 ) -> DataFrame:
     """Clean points ``event_id, lat, lon, dt, category`` from a raw export.
@@ -197,7 +198,7 @@ def clean_incidents(
     Rows without finite coordinates or a parseable date are dropped (exact
     copies are kept).  When an ``Observation`` is given, the numbers of rows
     dropped for coordinates and for dates are recorded on the first action,
-    without an extra pass.
+    without an extra pass.  ``keep`` names raw columns to carry along.
     """
     p = prepare(raw, tz, id_col=id_col, **explicit)
     df = p.df
@@ -215,6 +216,7 @@ def clean_incidents(
         F.col("_lon").alias("lon"),
         F.col("_dt").alias("dt"),
         F.col("_category").alias("category"),
+        *keep,
     )
     if not hour_based(p):
         # Clock text and minute floors can fail (invalid or ambiguous times).

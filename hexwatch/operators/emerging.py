@@ -122,6 +122,47 @@ def baseline_q75(stats: DataFrame, by: list[str] | None = None, q: float = 0.75)
     return (stats.groupBy(*by).agg(*agg) if by else stats.agg(*agg))
 
 
+def label_of(q: Column, z_thresh: float, new_min_recent: int, require_activity: bool = True) -> Column:
+    """The label of unrounded statistics, given the citywide threshold ``q``."""
+    b_sum, r_sum = F.col("baseline_sum"), F.col("recent_sum")
+    b_mean, r_mean, z = F.col("baseline_mean"), F.col("recent_mean"), F.col("z")
+    persistent = (b_mean >= q) & (r_mean >= F.greatest(q, F.lit(0.9) * b_mean))
+    if require_activity:
+        persistent = persistent & (b_sum > 0)
+    return (
+        F.when((b_sum <= 0) & (r_sum >= new_min_recent), "New")
+        .when((r_sum >= new_min_recent) & (z >= z_thresh), "Intensifying")
+        .when(persistent, "Persistent")
+        .otherwise("None")
+    )
+
+
+def threshold_sweep(panel: DataFrame, anchor: int, baseline_weeks: int, recent_weeks: int, z_thresholds: list[float],
+                    new_minimums: list[int], tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cells per label under every pair of thresholds, for one pair of window lengths.
+
+    One pass over the cells counts all pairs. The counts are null if a window
+    holds no rows.
+    """
+    pairs = [(float(z), int(k)) for z in z_thresholds for k in new_minimums]
+    present = window_presence(panel, anchor, baseline_weeks, recent_weeks, "calendar", tz)
+    names = {"New": "new_cells", "Intensifying": "intensifying_cells", "Persistent": "persistent_cells", "None": "unlabelled_cells"}
+    stats = window_stats(panel, anchor, baseline_weeks, recent_weeks, "calendar", tz)
+    q75 = F.lit(baseline_q75(stats).first()["q75"]).cast("double")
+    labels = stats.select(*(label_of(q75, z, k).alias(f"l{i}") for i, (z, k) in enumerate(pairs)))
+
+    def cells(i: int, label: str) -> Column:
+        n = F.count_if(F.col(f"l{i}") == label)
+        return n if all(present.values()) else F.when(n < 0, n)
+
+    rows = F.array(*(
+        F.struct(F.lit(baseline_weeks).alias("baseline_weeks"), F.lit(recent_weeks).alias("recent_weeks"), F.lit(z).alias("z_thresh"),
+                 F.lit(k).alias("new_min_recent"), *(cells(i, label).alias(name) for label, name in names.items()))
+        for i, (z, k) in enumerate(pairs)
+    ))
+    return labels.agg(rows.alias("rows")).select(F.inline("rows"))
+
+
 def classify(
     stats: DataFrame,
     q75: DataFrame | float | None,
@@ -144,18 +185,7 @@ def classify(
     else:
         value = q75.select("q75").first()["q75"] if isinstance(q75, DataFrame) else q75
         df = stats.withColumn("_q75", F.lit(value).cast("double"))
-    b_sum, r_sum = F.col("baseline_sum"), F.col("recent_sum")
-    b_mean, r_mean, z, q = F.col("baseline_mean"), F.col("recent_mean"), F.col("z"), F.col("_q75")
-    persistent = (b_mean >= q) & (r_mean >= F.greatest(q, F.lit(0.9) * b_mean))
-    if require_activity:
-        persistent = persistent & (b_sum > 0)
-    label = (
-        F.when((b_sum <= 0) & (r_sum >= new_min_recent), "New")
-        .when((r_sum >= new_min_recent) & (z >= z_thresh), "Intensifying")
-        .when(persistent, "Persistent")
-        .otherwise("None")
-    )
-    return df.withColumn("label", label).drop("_q75")
+    return df.withColumn("label", label_of(F.col("_q75"), z_thresh, new_min_recent, require_activity)).drop("_q75")
 
 
 def filter_labels(layer: DataFrame, include_unlabeled: bool = False, only_rising: bool = False) -> DataFrame:
@@ -201,6 +231,7 @@ def replay(
     z_thresh: float = 1.0,
     new_min_recent: int = 2,
     require_activity: bool = True,
+    shown: str | None = None,
 ) -> DataFrame:
     """Labels for ``weeks`` weekly anchors ending at ``latest_us`` in one job.
 
@@ -212,6 +243,9 @@ def replay(
     window rows have all-zero statistics and enter the 75th percentile as one
     weighted zero per anchor.  Anchors with an empty recent or baseline window
     are skipped.  Returns ``anchor_week, cell, label`` plus the statistics.
+
+    ``shown`` names a column with the week from which a row was known, its own
+    week or a later one; earlier anchors are then labelled without the row.
     """
     span_days = 7 * (baseline_weeks + recent_weeks)
     last_date = timefn.local_date(timefn.instant_literal(latest_us), tz)
@@ -220,9 +254,11 @@ def replay(
         return timefn.local_midnight(F.date_sub(last_date, j * 7), tz)
 
     age = F.datediff(last_date, timefn.local_date(F.col("week_start"), tz))
+    shown_week = F.col(shown or "week_start")
+    shown_age = F.datediff(last_date, timefn.local_date(shown_week, tz))
     lo = F.greatest(F.ceil((age - F.lit(span_days - 1)) / 7.0).cast("int"), F.lit(0))
-    hi = F.least(F.floor(age / 7.0).cast("int"), F.lit(weeks - 1))
-    rows = panel.filter(age >= 0)
+    hi = F.least(F.floor(shown_age / 7.0).cast("int"), F.lit(weeks - 1))
+    rows = panel.filter(shown_age >= 0)
     tagged = rows.withColumn("_j", F.explode(F.sequence(lo, F.greatest(hi, lo - 1)))).filter(F.col("_j") <= hi)
     tagged = tagged.withColumn("anchor_week", anchor_of(F.col("_j"))).drop("_j")
     anchors = tagged.sparkSession.range(weeks).select(anchor_of(F.col("id").cast("int")).alias("anchor_week"))
@@ -231,7 +267,7 @@ def replay(
         baseline_weeks, recent_weeks, "calendar", tz, by=["anchor_week"],
     )
     # Population per anchor: cells whose first week is not after it.
-    first = rows.groupBy("cell").agg(F.min("week_start").alias("first_week"))
+    first = rows.groupBy("cell").agg(F.min(shown_week).alias("first_week"))
     first_age = F.datediff(last_date, timefn.local_date(F.col("first_week"), tz))
     population = (
         first.withColumn("_j", F.explode(F.sequence(F.lit(0), F.least(F.floor(first_age / 7.0).cast("int"), F.lit(weeks - 1)))))
@@ -257,3 +293,27 @@ def replay(
     )
     return classify(stats, q75, by=["anchor_week"], z_thresh=z_thresh, new_min_recent=new_min_recent,
                     require_activity=require_activity)
+
+
+def hindsight(incidents: DataFrame, latest_us: int, weeks: int = 52, tz: str = DEFAULT_TZ) -> DataFrame:
+    """How late reports revise the labels of the ``weeks`` weeks up to ``latest_us``.
+
+    ``incidents`` has ``cell, week_start`` and ``report_week``, one row an
+    incident. A week's map knew an incident from the week of its report on. For
+    each week and label: ``cells_then`` with the label as known at the week's
+    end, ``cells_now`` with it as known today, and ``cells_both``.
+    """
+    shown = F.greatest("week_start", "report_week").alias("shown")
+    counts = incidents.groupBy("cell", "week_start", shown).agg(F.count(F.lit(1)).alias("count"))
+    sides = {}
+    for side, known in (("then", "shown"), ("now", None)):
+        found = filter_labels(replay(counts, latest_us, weeks, tz=tz, shown=known))
+        sides[side] = found.select("anchor_week", "cell", F.col("label").alias(f"{side}_label"))
+    both = sides["then"].join(sides["now"], ["anchor_week", "cell"], "full")
+    label = F.explode(F.array(*map(F.lit, LABELS[:3]))).alias("label")
+    last = timefn.local_date(timefn.instant_literal(latest_us), tz)
+    anchors = incidents.sparkSession.range(weeks).select(timefn.local_midnight(F.date_sub(last, F.col("id").cast("int") * 7), tz).alias("anchor_week"), label)
+    then, now = (F.coalesce(F.col(c) == F.col("label"), F.lit(False)) for c in ("then_label", "now_label"))
+    tagged = both.withColumn("label", F.explode(F.array_distinct(F.array_compact(F.array("then_label", "now_label")))))
+    n = tagged.groupBy("anchor_week", "label").agg(F.count_if(then).alias("cells_then"), F.count_if(now).alias("cells_now"), F.count_if(then & now).alias("cells_both"))
+    return anchors.join(n, ["anchor_week", "label"], "left").fillna(0, ["cells_then", "cells_now", "cells_both"])

@@ -208,7 +208,7 @@ def time_band_counts(hist: DataFrame, group_pairs: DataFrame | None, time_s: int
     return parts.groupBy(*keys).agg(total) if keys else parts.agg(total)
 
 
-def _near_places(points: DataFrame, distance_m: float) -> DataFrame:
+def near_places(points: DataFrame, distance_m: float) -> DataFrame:
     """``g, gb``: every place of ``points`` with each place within the distance, itself included."""
     places = points.select("lat", "lon").distinct()
     pairs = close_pairs(places, distance_m, None, order_cols=["lat", "lon"])
@@ -238,7 +238,7 @@ def linking_pairs(points: DataFrame, distance_m: float, time_s: int, id_col: str
     block = F.floor(F.col("t") / F.lit(int(time_s)))
     known = spots.select("g", F.explode(F.array(block, block + 1)).alias("block"), "t", "row", none.alias("asks"))
     until = F.col("t") - (F.col("g") == F.col("gb")).cast("long")
-    asked = spots.join(_near_places(points, distance_m), "g").select(F.col("gb").alias("g"), until.alias("t"), F.col("row").alias("asks"))
+    asked = spots.join(near_places(points, distance_m), "g").select(F.col("gb").alias("g"), until.alias("t"), F.col("row").alias("asks"))
     asked = asked.select("g", block.alias("block"), "t", none.alias("row"), "asks")
     up_to = Window.partitionBy("g", "block").orderBy("t", F.col("asks").isNotNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -260,7 +260,7 @@ def earlier_within(points: DataFrame, distance_m: float, time_s: int, id_col: st
     hist = points.groupBy("lat", "lon", "t").agg(F.count(F.lit(1)).alias("h")).select(
         F.struct("lat", "lon").alias("g"), "t", "h"
     )
-    near = _near_places(points, distance_m)
+    near = near_places(points, distance_m)
     side = F.explode(F.array(
         F.struct(F.lit(-1).cast("long").alias("d"), F.lit(1).alias("s")),
         F.struct(F.lit(-int(time_s) - 1).cast("long").alias("d"), F.lit(-1).alias("s")),

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from hexwatch.operators import clean as C
 from hexwatch.operators import emerging as E
 from hexwatch.operators import heat as H
+from hexwatch.functions import timefn
 from hexwatch.operators.coverage import coverage_counts as coverage_op
 from hexwatch.operators.coverage import lookback
+from hexwatch.operators.gi_star import gi_star
 from hexwatch.operators.panel import assign_cell, assign_week, cell_week
 from hexwatch.plans import setup as S
 from hexwatch.sources.incidents import read_any, table_path
@@ -95,6 +97,22 @@ def incidents_to_emerging(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("cell", "label", "z", "baseline_sum", "recent_sum")
 
 
+def gi_star_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Gi* of every cell in the latest week, its hot weeks and its trend over the last 16."""
+    return gi_star(build_panel(spark, folder), grid=S.GRID, tz=S.TZ)
+
+
+def emerging_hindsight(spark: SparkSession, folder: str, weeks: int = 52) -> DataFrame:
+    """Emerging labels of the last weeks as their maps showed them against what they would show now."""
+    clean = C.clean_incidents(S.incidents_raw(spark, folder), S.TZ, keep=("REPORT_DATE",))
+    placed = assign_week(assign_cell(clean, S.GRID), S.TZ)
+    rows = placed.select("cell", "week_start", timefn.week_start(F.col("REPORT_DATE"), S.TZ).alias("report_week"))
+    latest = H.latest_week(rows)
+    if latest is None:
+        return spark.createDataFrame([], "anchor_week timestamp, label string, cells_then bigint, cells_now bigint, cells_both bigint")
+    return E.hindsight(rows, latest, weeks, S.TZ)
+
+
 def category_filter(spark: SparkSession, folder: str, pattern: str = "theft") -> DataFrame:
     """Clean incidents matching a category pattern, counted per category text."""
     kept = C.filter_category(S.incidents(spark, folder), pattern)

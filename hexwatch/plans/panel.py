@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from hexwatch.functions import grid as G
 from hexwatch.functions import timefn
 from hexwatch.operators import emerging as E
 from hexwatch.operators import heat as H
-from hexwatch.operators.panel import drop_incomplete, panel_drop_counts, validate_panel
+from hexwatch.operators.panel import drop_incomplete, merge_cell_weeks, panel_drop_counts, validate_panel
 from hexwatch.plans import setup as S
+from hexwatch.session import cut_lineage
 from hexwatch.sources.tables import write_geojson, write_table
 
 
@@ -82,16 +85,16 @@ def heat_windows(spark: SparkSession, folder: str) -> DataFrame:
     return H.heat_windows(clean_panel(spark, folder), (30, 90, 365))
 
 
-def panel_stats(spark: SparkSession, folder: str, bounds: str = "calendar"):
+def panel_stats(spark: SparkSession, folder: str, bounds: str = "calendar", baseline_weeks: int = 12, recent_weeks: int = 4):
     """Window statistics of every cell of the stored panel, with the anchor."""
     panel = clean_panel(spark, folder).cache()
     anchor = H.latest_week(panel)
     if anchor is None:
         raise ValueError("the panel has no complete rows")
-    present = E.window_presence(panel, anchor, 12, 4, bounds, S.TZ)
+    present = E.window_presence(panel, anchor, baseline_weeks, recent_weeks, bounds, S.TZ)
     if not present["recent"] or not present["baseline"]:
         raise ValueError("a comparison window of the panel is empty")
-    return E.window_stats(panel, anchor, 12, 4, bounds, S.TZ), anchor
+    return E.window_stats(panel, anchor, baseline_weeks, recent_weeks, bounds, S.TZ), anchor
 
 
 def baseline_recent_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +121,21 @@ def approx_baseline_q75(spark: SparkSession, folder: str, accuracy: int = 10000)
     )
 
 
-def labelled(spark: SparkSession, folder: str, bounds: str = "calendar", require_activity: bool = True):
-    stats, anchor = panel_stats(spark, folder, bounds)
-    return E.classify(stats, E.baseline_q75(stats), require_activity=require_activity), anchor
+def labelled(spark: SparkSession, folder: str, bounds: str = "calendar", require_activity: bool = True, baseline_weeks: int = 12,
+             recent_weeks: int = 4, z_thresh: float = 1.0, new_min_recent: int = 2):
+    stats, anchor = panel_stats(spark, folder, bounds, baseline_weeks, recent_weeks)
+    return E.classify(stats, E.baseline_q75(stats), None, z_thresh, new_min_recent, require_activity), anchor
+
+
+def emerging_threshold_sweep(spark: SparkSession, folder: str, baseline_weeks=(12, 26), recent_weeks=(4, 8), z_thresholds=(0.5, 1.0, 2.0),
+                             new_minimums=(1, 2, 3)) -> DataFrame:
+    """Cells per emerging label under every combination of settings, to choose those of :func:`emerging_layer`."""
+    panel = cut_lineage(merge_cell_weeks(clean_panel(spark, folder)))
+    anchor = H.latest_week(panel)
+    if anchor is None:
+        raise ValueError("the panel has no complete rows")
+    windows = [(b, r) for b in baseline_weeks for r in recent_weeks]
+    return reduce(DataFrame.unionByName, (E.threshold_sweep(panel, anchor, b, r, list(z_thresholds), list(new_minimums), S.TZ) for b, r in windows))
 
 
 def hotspot_label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +158,12 @@ def emerging_layer_frame(stats_labelled: DataFrame, anchor_us: int) -> DataFrame
     return out.select(*EMERGING_COLUMNS)
 
 
-def emerging_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Emerging-hotspot layer of the stored panel, published as GeoJSON with label counts."""
-    lab, anchor = labelled(spark, folder)
+def emerging_layer(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Emerging-hotspot layer of the stored panel, published as GeoJSON with label counts.
+
+    ``settings`` are window lengths and thresholds as in :func:`labelled`.
+    """
+    lab, anchor = labelled(spark, folder, **settings)
     layer = emerging_layer_frame(lab, anchor)
     props = [c for c in EMERGING_COLUMNS if c != "geometry"]
     stored = publish_layer(spark, layer, "emerging_layer", props, [F.col("cell")], {"cell": "h3"}, folder)

@@ -80,6 +80,20 @@ def read_any(spark: SparkSession, path: str, schema: T.StructType | None = None)
     raise ValueError(f"unsupported table format for {path}: expected .parquet or .csv")
 
 
+def read_csv_columns(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Columns of a CSV file or folder as text, found by header: ``columns`` gives each new name its header.
+
+    Commas, quotes and line breaks may stand in a quoted field. A file is then
+    read by one task, so a large export should come in several files. A header
+    that is missing is an error.
+    """
+    table = spark.read.options(header=True, multiLine=True, quote='"', escape='"').csv(path)
+    missing = [c for c in columns.values() if c not in table.columns]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} in {path}; it has {', '.join(table.columns)}")
+    return table.select(*(F.col(f"`{header}`").alias(name) for name, header in columns.items()))
+
+
 def read_incidents(spark: SparkSession, path: str, schema: T.StructType | None = INCIDENT_EXPORT_SCHEMA) -> DataFrame:
     """Read the incident export with its declared schema."""
     return read_any(spark, path, schema)

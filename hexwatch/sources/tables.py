@@ -195,4 +195,4 @@ def read_geojson(spark: SparkSession, path: str, single_document: bool = False)
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     text = F.regexp_replace(F.trim(F.col("value")), "^,", "")
     feats = lines.select(text.alias("t")).filter(F.col("t").startswith('{"type":"Feature"'))
-    return feats.select(F.from_json("t", GEOJSON_FEATURE_TYPE).alias("f")).select("f.*")
+    return feats.select(F.from_json("t", GEOJSON_FEATURE_TYPE, {"allowNonNumericNumbers": "false"}).alias("f")).select("f.*")
