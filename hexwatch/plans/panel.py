@@ -11,7 +11,8 @@ from hexwatch.functions import grid as G
 from hexwatch.functions import timefn
 from hexwatch.operators import emerging as E
 from hexwatch.operators import heat as H
-from hexwatch.operators.panel import drop_incomplete, merge_cell_weeks, panel_drop_counts, validate_panel
+from hexwatch.operators.panel import assign_week, drop_incomplete, merge_cell_weeks, panel_drop_counts, validate_panel
+from hexwatch.operators.private_heat import private_cells
 from hexwatch.plans import setup as S
 from hexwatch.session import cut_lineage
 from hexwatch.sources.tables import write_geojson, write_table
@@ -80,6 +81,14 @@ def store_layer(layer: DataFrame, path: str, props: list[str], order, props_rena
     return stored
 
 
+def private_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The last 90 days' heat in cells of at least five events each, published as GeoJSON."""
+    placed = assign_week(S.incidents(spark, folder), S.TZ)
+    recent = H.since(placed, H.latest_week(placed), S.LOOKBACK_DAYS)
+    layer = private_cells(recent.select("event_id", "lat", "lon"), S.GRID)
+    return publish_layer(spark, layer, "private_heat_layer", ["cell", "resolution", "incidents", "events"], [F.col("cell")], {"cell": "h3"}, folder)
+
+
 def heat_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Heat counts for 30, 90 and 365-day windows in one aggregate."""
     return H.heat_windows(clean_panel(spark, folder), (30, 90, 365))
