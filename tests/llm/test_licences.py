@@ -4,7 +4,7 @@ import re
 import textwrap
 from itertools import accumulate
 
-from hexwatch.llm.licences import LIKENESS, TEMPLATES, needles, reach, scan, word_pairs
+from hexwatch.llm.licences import EXTENDED_BY, LIKENESS, TEMPLATES, needles, reach, scan, word_pairs
 from hexwatch.llm.text import read_table
 
 
@@ -27,9 +27,11 @@ def brute_force(docs):
                         runs.append((-dice, n, i, j, name))
         taken = []
         for r in sorted(runs):
-            if not any(t[4] == r[4] and t[2] <= r[3] and r[2] <= t[3] for t in taken):
+            if not any(t[2] <= r[3] and r[2] <= t[3] for t in taken):
                 taken.append(r)
+        names = {t[4] for t in taken}
         for dice, _, _, _, name in taken:
+            name = EXTENDED_BY[name] if EXTENDED_BY.get(name) in names else name
             best, n = found.get((d, name), (0, 0))
             found[d, name] = (max(best, -dice), n + 1)
     return {k: (round(v, 9), n) for k, (v, n) in found.items()}
@@ -63,3 +65,11 @@ def test_wrapped_notices_are_whole(spark):
             for i, (name, width, mark) in enumerate((n, w, m) for n in notices for w in (20, 70, 78) for m in ("", "# ", " * ", "// "))]
     found = {(r.doc_id, r.licence, r.n_sentences) for r in scan(spark.createDataFrame(docs, "doc_id long, text string, name string")).collect()}
     assert found == {(i, name, 1) for i, _, name in docs}
+
+
+def test_each_notice_shows_only_its_own_licence(spark):
+    docs = [(i, f"Some work.\n{t}\nMore of it.", name) for i, (name, t) in enumerate((n, t) for n, ts in TEMPLATES.items() for t in ts)]
+    # The 3-clause licence repeats the wording of the 2-clause one.
+    docs.append((-1, TEMPLATES["BSD-2-Clause"][0] + "\n" + TEMPLATES["BSD-3-Clause"][1], "BSD-3-Clause"))
+    found = [(r.doc_id, r.licence) for r in scan(spark.createDataFrame(docs, "doc_id long, text string, name string")).collect()]
+    assert sorted(found) == sorted((i, name) for i, _, name in docs)
