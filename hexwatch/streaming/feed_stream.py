@@ -6,21 +6,23 @@ and a replayed batch is absorbed without loss or repeats:
 
 * append-style outputs (deduplicated messages, quarantine) use Spark's
   streaming deduplication and the exactly-once file sink;
-* state-style outputs (current incidents, panel, coverage, audit) are folded
-  per micro-batch in ``foreachBatch`` and committed as one versioned bundle
-  that records the batch id, so a batch seen again after a crash is skipped.
+* state-style outputs (current incidents, panel, coverage, audit) are kept in
+  buckets. A micro-batch writes only the buckets that it touches, into a folder
+  of its own, and commits them together with its batch id in a list of where each
+  bucket's newest rows are, so a batch seen again after a crash is skipped.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hexwatch.functions import grid as G
-from hexwatch.functions.timefn import DEFAULT_TZ
+from hexwatch.functions.timefn import DEFAULT_TZ, latest_micros
 from hexwatch.operators import feed as FD
 from hexwatch.operators.coverage import coverage_counts, lookback
 from hexwatch.operators.panel import cell_week
@@ -29,6 +31,22 @@ from hexwatch.sources.tables import _fs
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Buckets of the incident state (by reference) and of the panel (by week).
+BUCKETS = 64
+
+#: Replaced buckets stay readable for so many further micro-batches.
+KEPT_BATCHES = 3
+
+#: The tables that the state job keeps, and their columns.
+PARTS = {
+    "state": "message_id long, incident_ref string, version int, status string, received_at timestamp, occurrence_date date, "
+             "occurrence_time string, offense string, latitude double, longitude double",
+    "panel": "cell string, week_start timestamp, count long",
+    "recent": "ref string, lat double, lon double, dt timestamp, category string",
+    "coverage": "cell string, coverage long",
+    "audit": "week_start timestamp, messages long, late long",
+}
+
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                      glob: str | None = None) -> DataFrame:
@@ -54,47 +72,77 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
-# ---------------------------------------------------------------- bundles
+# ---------------------------------------------------------------- bucketed tables
 
 
-def latest_bundle(spark: SparkSession, path: str) -> tuple[str | None, int]:
-    """Newest committed bundle folder and its batch id (-1 when none)."""
+def latest_commit(spark: SparkSession, path: str) -> tuple[int, dict[tuple[str, int], str]]:
+    """Newest committed batch id (-1 when none), and the folder under ``path`` of each part's buckets."""
     fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return None, -1
-    best, best_id = None, -1
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("b")):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_commit/_SUCCESS")):
-            continue
-        batch_id = int(name[1:].split("-")[0])
-        if batch_id > best_id:
-            best, best_id = st.getPath().toString(), batch_id
-    return best, best_id
-
-
-def new_bundle_folder(path: str, batch_id: int) -> str:
-    """A fresh, not yet committed bundle folder for a batch."""
-    return f"{path.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def commit_bundle(spark: SparkSession, folder: str, batch_id: int, frames: dict[str, DataFrame]) -> str:
-    """Write the remaining frames into a bundle folder and mark it committed last."""
-    for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("errorifexists").json(
-        f"{folder}/_commit"
-    )
-    return folder
-
-
-def read_bundle_part(spark: SparkSession, path: str, name: str) -> DataFrame | None:
-    folder, _ = latest_bundle(spark, path)
-    if folder is None:
-        return None
-    return spark.read.parquet(f"{folder}/{name}")
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
+    for name in names:
+        if name.startswith("b") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{name}/_commit/_SUCCESS")):
+            rows = spark.read.schema("part string, bucket int, folder string").json(f"{path}/{name}/_commit").collect()
+            return int(name[1:].split("-")[0]), {(r["part"], r["bucket"]): r["folder"] for r in rows}
+    return -1, {}
+
+
+def _read(spark: SparkSession, path: str, folders: dict[tuple[str, int], str], part: str, buckets: list[int] | None = None) -> DataFrame:
+    """A part's rows, or those of some of its buckets."""
+    found = [f"{path}/{f}" for (name, b), f in folders.items() if name == part and (buckets is None or b in buckets)]
+    return spark.read.schema(PARTS[part]).parquet(*found) if found else spark.createDataFrame([], PARTS[part])
+
+
+def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """A table of the state job (see ``PARTS``) as of its newest committed batch."""
+    return _read(spark, path, latest_commit(spark, path)[1], part)
+
+
+def _ref_bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("incident_ref"), F.lit(buckets))
+
+
+def _week_bucket(buckets: int) -> Column:
+    """Weeks take turns, so a batch of recent incidents touches few buckets."""
+    return F.pmod(F.round(F.unix_seconds("week_start") / (7 * 86400)).cast("int"), F.lit(buckets))
+
+
+def _distinct(df: DataFrame, bucket: Column) -> list[int]:
+    """The buckets of some rows: at most as many values as there are buckets."""
+    return [r[0] for r in df.select(bucket).distinct().collect()]
+
+
+class _Batch:
+    """The tables during one micro-batch: rows written here replace those of the buckets touched."""
+
+    def __init__(self, spark: SparkSession, path: str, batch_id: int, folders: dict[tuple[str, int], str]):
+        self.spark, self.path, self.batch_id = spark, path, batch_id
+        self.folders = dict(folders)
+        self.name = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def read(self, part: str, buckets: list[int] | None = None) -> DataFrame:
+        return _read(self.spark, self.path, self.folders, part, buckets)
+
+    def write(self, part: str, df: DataFrame) -> None:
+        """Replace a whole part."""
+        df.write.mode("errorifexists").parquet(f"{self.path}/{self.name}/{part}")
+        self.folders[part, 0] = f"{self.name}/{part}"
+
+    def write_buckets(self, part: str, df: DataFrame, bucket: Column, touched: list[int]) -> None:
+        """Replace the touched buckets of a part; one without rows is left out."""
+        target = f"{self.path}/{self.name}/{part}"
+        df.withColumn("bucket", bucket).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(target)
+        fs, p, _ = _fs(self.spark, target)
+        written = {st.getPath().getName() for st in fs.listStatus(p)}
+        for b in touched:
+            self.folders.pop((part, b), None)
+            if f"bucket={b}" in written:
+                self.folders[part, b] = f"{self.name}/{part}/bucket={b}"
+
+    def commit(self) -> None:
+        """Make this batch's tables the newest ones, in one step."""
+        rows = [(part, b, folder) for (part, b), folder in self.folders.items()]
+        listed = self.spark.createDataFrame(rows, "part string, bucket int, folder string")
+        listed.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{self.name}/_commit")
 
 
 # ---------------------------------------------------------------- jobs
@@ -124,56 +172,84 @@ def feed_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: str
 
 def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ,
                grid: G.HexGrid = G.DEFAULT_GRID, recent_days: int = 14, k: int = 1,
-               files_per_batch: int | None = None, glob: str | None = None) -> None:
+               files_per_batch: int | None = None, glob: str | None = None, buckets: int = BUCKETS) -> None:
     """Fold each micro-batch into current incidents and keep derived tables current.
 
-    Per batch: the winners of the touched incident refs are recomputed; the
-    panel is updated incrementally by removing the touched refs' old
-    contributions and adding their new ones (corrections move, withdrawals
-    leave, zero counts are dropped); the last-``recent_days`` coverage is
-    recomputed from the current incidents inside the window, so incidents
-    older than the window hold no coverage state; the late-data audit counts
-    newly seen message ids.  All parts commit together with the batch id.
+    Re-sent messages are dropped by Spark's streaming deduplication. Per batch:
+
+    * ``state``: the winning messages of the touched reference buckets are renewed;
+    * ``panel``: the touched references' old counts are taken away and their new
+      ones added, in the buckets of those weeks only (corrections move,
+      withdrawals leave, zero counts are dropped);
+    * ``recent`` holds the incidents of the last ``recent_days``, from which
+      ``coverage`` follows. Older ones are evicted. If a correction moves the
+      latest incident back in time, the window is filled again from ``state``;
+    * ``audit`` counts each message once, and the late ones.
+
+    All parts commit together with the batch id. Folders that this run wrote
+    are removed some batches after they were replaced; those of earlier runs stay.
     """
+    _use_rocksdb(spark)
+    written: set[str] = set()
+    replaced: deque[set[str]] = deque()
+
+    def placed(winners: DataFrame) -> DataFrame:
+        return FD.placed_incidents(FD.current_incidents(winners), tz)
+
+    def counts(winners: DataFrame, sign: int) -> DataFrame:
+        return cell_week(placed(winners), grid, tz).select("cell", "week_start", (F.col("count") * sign).alias("count"))
 
-    def contribution(winners: DataFrame, sign: int) -> DataFrame:
-        placed = FD.placed_incidents(FD.current_incidents(winners), tz)
-        return cell_week(placed, grid, tz).withColumn("count", F.col("count") * sign)
+    def added(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        folder, last = latest_bundle(spark, out)
+    def remove(folders: set[str]) -> None:
+        for folder in folders:
+            fs, p, _ = _fs(spark, f"{out}/{folder}")
+            fs.delete(p, True)
+
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        last, before = latest_commit(spark, out)
         if batch_id <= last:
+            # Committed before a restart. Reading the rows renews the deduplication state of this batch.
+            arrived.write.format("noop").mode("overwrite").save()
             return
-        state = spark.read.parquet(f"{folder}/state") if folder else None
-        panel = spark.read.parquet(f"{folder}/panel") if folder else None
-        seen = spark.read.parquet(f"{folder}/seen") if folder else None
-        cols = [c for c in FD.MESSAGE_COLUMNS if c != "description"]
-        batch = batch.select(*cols).persist()
-        refs = batch.select("incident_ref").distinct()
-        old = state.join(refs, "incident_ref", "left_semi") if state is not None else None
-        new = FD.fold_state(batch if old is None else old.unionByName(batch)).persist()
-        untouched = state.join(refs, "incident_ref", "left_anti") if state is not None else None
-        new_state = new if untouched is None else untouched.unionByName(new.select(*untouched.columns))
-        delta = contribution(new, 1)
-        if old is not None:
-            delta = delta.unionByName(contribution(old, -1))
-        base = panel if panel is not None else delta.limit(0)
-        new_panel = base.unionByName(delta).groupBy("cell", "week_start").agg(F.sum("count").alias("count"))
-        new_panel = new_panel.filter(F.col("count") != 0).select("cell", "week_start", F.col("count").cast("long"))
-        ids = batch.select("message_id", "received_at", "occurrence_date").dropDuplicates(["message_id"])
-        fresh = ids.join(seen, "message_id", "left_anti") if seen is not None else ids
-        new_seen = fresh if seen is None else seen.unionByName(fresh)
-        target = new_bundle_folder(out, batch_id)
-        # Write the folded tables first, then derive coverage and audit from the written copies.
-        for name, df in (("state", new_state), ("panel", new_panel), ("seen", new_seen)):
-            df.write.mode("errorifexists").parquet(f"{target}/{name}")
-        current = FD.placed_incidents(FD.current_incidents(spark.read.parquet(f"{target}/state")), tz)
-        coverage = coverage_counts(lookback(current, recent_days), grid, k)
-        audit = FD.late_after_publication(spark.read.parquet(f"{target}/seen"), tz)
-        commit_bundle(spark, target, batch_id, {"coverage": coverage, "audit": audit})
-        new.unpersist()
-        batch.unpersist()
-
-    stream = read_feed_stream(spark, landing, files_per_batch, glob)
+        batch = _Batch(spark, out, batch_id, before)
+        # The stream's rows are read once; all steps below start from this copy.
+        inbox = f"{batch.name}/messages"
+        arrived.drop("description").write.mode("errorifexists").parquet(f"{out}/{inbox}")
+        messages = spark.read.schema(PARTS["state"]).parquet(f"{out}/{inbox}")
+        refs = messages.select("incident_ref").distinct()
+
+        touched = _distinct(messages, _ref_bucket(buckets))
+        earlier = batch.read("state", touched)
+        batch.write_buckets("state", FD.merge_state(earlier, messages), _ref_bucket(buckets), touched)
+        winners = batch.read("state", touched).join(refs, "incident_ref", "left_semi")
+
+        moved = counts(winners, 1).unionByName(counts(earlier.join(refs, "incident_ref", "left_semi"), -1))
+        moved = added(moved, ["cell", "week_start"], ["count"]).filter("count != 0").persist()
+        weeks = _distinct(moved, _week_bucket(buckets))
+        panel = added(batch.read("panel", weeks).unionByName(moved), ["cell", "week_start"], ["count"]).filter("count != 0")
+        batch.write_buckets("panel", panel, _week_bucket(buckets), weeks)
+        moved.unpersist()
+
+        window = batch.read("recent")
+        recent = window.join(refs.withColumnRenamed("incident_ref", "ref"), "ref", "left_anti").unionByName(placed(winners))
+        was, now = latest_micros(window, "dt"), latest_micros(recent, "dt")
+        if was is not None and (now is None or now < was):
+            recent = placed(batch.read("state"))
+            now = latest_micros(recent, "dt")
+        batch.write("recent", lookback(recent, recent_days, now))
+        batch.write("coverage", coverage_counts(batch.read("recent"), grid, k))
+        audit = batch.read("audit").unionByName(FD.late_after_publication(messages, tz))
+        batch.write("audit", added(audit, ["week_start"], ["messages", "late"]))
+        batch.commit()
+
+        remove({inbox})
+        replaced.append(written & (set(before.values()) - set(batch.folders.values())))
+        written.update(set(batch.folders.values()) - set(before.values()))
+        if len(replaced) > KEPT_BATCHES:
+            remove(replaced.popleft())
+
+    stream = read_feed_stream(spark, landing, files_per_batch, glob).dropDuplicates(["message_id"])
     q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
     run_to_end(q)
