@@ -237,7 +237,7 @@ class Lookup:
         return self._values[at]
 
 
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long, bits_per_byte double"
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -245,8 +245,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     ``base_score`` takes each lower-case word, and the end of the text, by its
     smoothed frequency; ``n_known`` counts those that training texts have.
-    ``score`` is the mixing model's, for the lower-case text and its end. A
-    null text is an empty one. Repeated rows all come back.
+    ``score`` is the mixing model's, for the lower-case text and its end;
+    ``bits_per_byte`` is the same in bits, spread over the ``n_bytes`` of the
+    text and its end. A null text is an empty one. Repeated rows all come back.
     """
     work = Workspace(docs.sparkSession, "scores")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -283,10 +284,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             log = lambda c: np.log10((c + 0.5) / (n_all + 0.5 * (n_distinct + 1)))
             c, end = count[hashes], count[np.array([END_WORD])]
             codes, ends = byte_strings(data, borders)
+            model_score = row_sums(string[codes.view(np.int64)], ends)
             columns = [
                 batch.column("doc_id"), batch.column("held_out"), pa.array(found_words.count + 1),
                 pa.array(row_sums(c > 0, found_words.first) + int(end[0] > 0)), pa.array(np.full(batch.num_rows, n_all)),
-                pa.array(row_sums(log(c), found_words.first) + log(end)), pa.array(row_sums(string[codes.view(np.int64)], ends)),
+                pa.array(row_sums(log(c), found_words.first) + log(end)), pa.array(model_score),
+                pa.array(np.diff(borders)), pa.array(-model_score * np.log2(10) / np.diff(ends)),
             ]
             out.append(pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in SCORES.split(", ")]))
         return pa.Table.from_batches(out)

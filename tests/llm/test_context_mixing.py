@@ -26,6 +26,8 @@ def test_base_scores_equal_plain_python(spark):
     expected = [(d, held(d), len(tokens(t)), sum(counts[w] > 0 for w in tokens(t)), total, round(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in tokens(t)), 9)) for d, t in rows]
     assert sorted([(*r[:5], round(r.base_score, 9)) for r in found], key=str) == sorted(expected, key=str)
     assert all(r.score < 0 for r in found)
+    assert sorted((r.n_bytes for r in found)) == sorted(len((t or "").encode()) for _, t in rows)
+    assert all(math.isclose(2 ** (-r.bits_per_byte * (r.n_bytes + 1)), 10**r.score) for r in found)
     assert score_texts(docs.limit(0), F.lit(False)).collect() == []
 
 
