@@ -48,3 +48,12 @@ def test_hindsight_equals_each_week_alone(spark, sf001):
             sides.append(set() if found is None else {(r.cell, r.label) for r in found.collect()})
         then, now, both = (Counter(label for _, label in s) for s in (*sides, sides[0] & sides[1]))
         assert {label: got[week, label] for label in E.LABELS[:3]} == {label: (then[label], now[label], both[label]) for label in E.LABELS[:3]}
+
+
+def test_label_history_starts_with_the_first_whole_window(spark):
+    # A made-up panel: one busy cell whose counts rise, over 18 weeks of summer and autumn.
+    weeks = "timestamp'2024-07-01 04:00:00' + make_dt_interval(7 * id)"
+    panel = spark.range(18).selectExpr("'9:0:0' as cell", f"{weeks} as week_start", "cast(1 + id * id as long) as count")
+    found = E.label_history(panel).collect()
+    assert len({r.anchor_week for r in found}) == 3 and {r.label for r in found} <= {"New", "Intensifying", "Persistent"}
+    assert E.label_history(panel.limit(15)).collect() == E.label_history(panel.limit(0)).collect() == []
