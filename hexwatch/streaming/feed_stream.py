@@ -80,8 +80,8 @@ def latest_commit(spark: SparkSession, path: str) -> tuple[int, dict[tuple[str,
     fs, p, jvm = _fs(spark, path)
     names = sorted((st.getPath().getName() for st in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
     for name in names:
-        if name.startswith("b") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{name}/_commit/_SUCCESS")):
-            rows = spark.read.schema("part string, bucket int, folder string").json(f"{path}/{name}/_commit").collect()
+        if name.startswith("b") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{name}/commit/_SUCCESS")):
+            rows = spark.read.schema("part string, bucket int, folder string").json(f"{path}/{name}/commit").collect()
             return int(name[1:].split("-")[0]), {(r["part"], r["bucket"]): r["folder"] for r in rows}
     return -1, {}
 
@@ -142,7 +142,7 @@ class _Batch:
         """Make this batch's tables the newest ones, in one step."""
         rows = [(part, b, folder) for (part, b), folder in self.folders.items()]
         listed = self.spark.createDataFrame(rows, "part string, bucket int, folder string")
-        listed.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{self.name}/_commit")
+        listed.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{self.name}/commit")
 
 
 # ---------------------------------------------------------------- jobs
