@@ -275,6 +275,25 @@ def earlier_within(points: DataFrame, distance_m: float, time_s: int, id_col: st
     )
 
 
+def weight_before(asks: DataFrame, rows: DataFrame, distance_m: float, time_s: int, id_col: str = "ref") -> DataFrame:
+    """``id_col, weight``: per ask, the weights ``w`` of rows within ``distance_m`` and in ``[t - time_s, t)``, added up.
+
+    Both frames hold ``lat, lon, t``. Weights may be negative. Asks with no row
+    near their place are left out. As in ``earlier_within``, running totals of
+    places are read and no pairs are listed.
+    """
+    place = F.struct("lat", "lon").alias("g")
+    hist = rows.groupBy("lat", "lon", "t").agg(F.sum("w").alias("h")).select(place, "t", "h")
+    near = close_pairs(asks.select("lat", "lon").distinct(), distance_m, None, right=rows.select("lat", "lon").distinct())
+    near = near.select(F.struct(F.col("lat_a").alias("lat"), F.col("lon_a").alias("lon")).alias("g"),
+                       F.struct(F.col("lat_b").alias("lat"), F.col("lon_b").alias("lon")).alias("gb"))
+    side = F.explode(F.array(F.struct((F.col("t") - 1).alias("t"), F.lit(1).alias("s")),
+                             F.struct((F.col("t") - int(time_s) - 1).alias("t"), F.lit(-1).alias("s")))).alias("x")
+    asked = asks.select(id_col, place, "t").join(near, "g").select(id_col, F.col("gb").alias("g"), side).select(id_col, "g", "x.t", "x.s")
+    totals = rows_at_or_before(hist, asked, [], int(time_s))
+    return totals.groupBy(id_col).agg(F.sum(F.col("s") * F.col("rows_before")).cast("long").alias("weight"))
+
+
 def pair_count(
     points: DataFrame,
     distance_m: float | None,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections import deque
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from hexwatch.functions import grid as G
 from hexwatch.functions.timefn import DEFAULT_TZ, latest_micros
 from hexwatch.operators import feed as FD
 from hexwatch.operators.coverage import coverage_counts, lookback
+from hexwatch.operators.pairs import weight_before
 from hexwatch.operators.panel import cell_week
+from hexwatch.session import cut_lineage
 from hexwatch.sources.incidents import FEED_SCHEMA
 from hexwatch.sources.tables import _fs
 
@@ -37,7 +40,7 @@ BUCKETS = 64
 #: Replaced buckets stay readable for so many further micro-batches.
 KEPT_BATCHES = 3
 
-#: The tables that the state job keeps, and their columns.
+#: The tables that the jobs below keep, and their columns.
 PARTS = {
     "state": "message_id long, incident_ref string, version int, status string, received_at timestamp, occurrence_date date, "
              "occurrence_time string, offense string, latitude double, longitude double",
@@ -45,6 +48,8 @@ PARTS = {
     "recent": "ref string, lat double, lon double, dt timestamp, category string",
     "coverage": "cell string, coverage long",
     "audit": "week_start timestamp, messages long, late long",
+    "index": "ref string, lat double, lon double, dt timestamp, t long, prior long",
+    "alerts": "incident_ref string, dt timestamp, prior long, alert boolean, batch long",
 }
 
 
@@ -97,6 +102,14 @@ def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
     return _read(spark, path, latest_commit(spark, path)[1], part)
 
 
+def read_appended(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """All rows that committed batches appended to a part."""
+    fs, p, jvm = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    done = [n for n in names if all(fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{n}/{x}/_SUCCESS")) for x in ("commit", part))]
+    return spark.read.schema(PARTS[part]).parquet(*(f"{path}/{n}/{part}" for n in done)) if done else spark.createDataFrame([], PARTS[part])
+
+
 def _ref_bucket(buckets: int) -> Column:
     return F.pmod(F.hash("incident_ref"), F.lit(buckets))
 
@@ -127,6 +140,10 @@ class _Batch:
         df.write.mode("errorifexists").parquet(f"{self.path}/{self.name}/{part}")
         self.folders[part, 0] = f"{self.name}/{part}"
 
+    def append(self, part: str, df: DataFrame) -> None:
+        """Add rows to a part that only grows (see ``read_appended``)."""
+        df.write.mode("errorifexists").parquet(f"{self.path}/{self.name}/{part}")
+
     def write_buckets(self, part: str, df: DataFrame, bucket: Column, touched: list[int]) -> None:
         """Replace the touched buckets of a part; one without rows is left out."""
         target = f"{self.path}/{self.name}/{part}"
@@ -170,6 +187,53 @@ def feed_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: str
     run_to_end(q)
 
 
+def fold_batches(stream: DataFrame, out: str, checkpoint: str, buckets: int,
+                 derive: Callable[[_Batch, DataFrame, DataFrame, DataFrame], None]) -> None:
+    """Fold a stream of distinct messages into ``state`` and let ``derive`` renew the tables that follow from it.
+
+    ``derive`` gets the batch, its messages, and the winning messages of their
+    references before and after it. All that it writes commits together with the
+    batch id. Folders that this run wrote are removed some batches after they
+    were replaced; those of earlier runs stay.
+    """
+    spark = stream.sparkSession
+    written: set[str] = set()
+    replaced: deque[set[str]] = deque()
+
+    def remove(folders: set[str]) -> None:
+        for folder in folders:
+            fs, p, _ = _fs(spark, f"{out}/{folder}")
+            fs.delete(p, True)
+
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        last, before = latest_commit(spark, out)
+        if batch_id <= last:
+            # Committed before a restart. Reading the rows renews the deduplication state of this batch.
+            arrived.write.format("noop").mode("overwrite").save()
+            return
+        batch = _Batch(spark, out, batch_id, before)
+        # The stream's rows are read once; all steps below start from this copy.
+        inbox = f"{batch.name}/messages"
+        arrived.drop("description").write.mode("errorifexists").parquet(f"{out}/{inbox}")
+        messages = spark.read.schema(PARTS["state"]).parquet(f"{out}/{inbox}")
+        refs = messages.select("incident_ref").distinct()
+
+        touched = _distinct(messages, _ref_bucket(buckets))
+        earlier = batch.read("state", touched)
+        batch.write_buckets("state", FD.merge_state(earlier, messages), _ref_bucket(buckets), touched)
+        derive(batch, messages, earlier.join(refs, "incident_ref", "left_semi"),
+               batch.read("state", touched).join(refs, "incident_ref", "left_semi"))
+        batch.commit()
+
+        remove({inbox})
+        replaced.append(written & (set(before.values()) - set(batch.folders.values())))
+        written.update(set(batch.folders.values()) - set(before.values()))
+        if len(replaced) > KEPT_BATCHES:
+            remove(replaced.popleft())
+
+    run_to_end(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start())
+
+
 def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ,
                grid: G.HexGrid = G.DEFAULT_GRID, recent_days: int = 14, k: int = 1,
                files_per_batch: int | None = None, glob: str | None = None, buckets: int = BUCKETS) -> None:
@@ -186,12 +250,9 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
       latest incident back in time, the window is filled again from ``state``;
     * ``audit`` counts each message once, and the late ones.
 
-    All parts commit together with the batch id. Folders that this run wrote
-    are removed some batches after they were replaced; those of earlier runs stay.
+    All parts commit together with the batch id (see ``fold_batches``).
     """
     _use_rocksdb(spark)
-    written: set[str] = set()
-    replaced: deque[set[str]] = deque()
 
     def placed(winners: DataFrame) -> DataFrame:
         return FD.placed_incidents(FD.current_incidents(winners), tz)
@@ -202,30 +263,8 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
     def added(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
-    def remove(folders: set[str]) -> None:
-        for folder in folders:
-            fs, p, _ = _fs(spark, f"{out}/{folder}")
-            fs.delete(p, True)
-
-    def apply(arrived: DataFrame, batch_id: int) -> None:
-        last, before = latest_commit(spark, out)
-        if batch_id <= last:
-            # Committed before a restart. Reading the rows renews the deduplication state of this batch.
-            arrived.write.format("noop").mode("overwrite").save()
-            return
-        batch = _Batch(spark, out, batch_id, before)
-        # The stream's rows are read once; all steps below start from this copy.
-        inbox = f"{batch.name}/messages"
-        arrived.drop("description").write.mode("errorifexists").parquet(f"{out}/{inbox}")
-        messages = spark.read.schema(PARTS["state"]).parquet(f"{out}/{inbox}")
-        refs = messages.select("incident_ref").distinct()
-
-        touched = _distinct(messages, _ref_bucket(buckets))
-        earlier = batch.read("state", touched)
-        batch.write_buckets("state", FD.merge_state(earlier, messages), _ref_bucket(buckets), touched)
-        winners = batch.read("state", touched).join(refs, "incident_ref", "left_semi")
-
-        moved = counts(winners, 1).unionByName(counts(earlier.join(refs, "incident_ref", "left_semi"), -1))
+    def derive(batch: _Batch, messages: DataFrame, earlier: DataFrame, winners: DataFrame) -> None:
+        moved = counts(winners, 1).unionByName(counts(earlier, -1))
         moved = added(moved, ["cell", "week_start"], ["count"]).filter("count != 0").persist()
         weeks = _distinct(moved, _week_bucket(buckets))
         panel = added(batch.read("panel", weeks).unionByName(moved), ["cell", "week_start"], ["count"]).filter("count != 0")
@@ -233,7 +272,8 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
         moved.unpersist()
 
         window = batch.read("recent")
-        recent = window.join(refs.withColumnRenamed("incident_ref", "ref"), "ref", "left_anti").unionByName(placed(winners))
+        refs = messages.select(F.col("incident_ref").alias("ref")).distinct()
+        recent = window.join(refs, "ref", "left_anti").unionByName(placed(winners))
         was, now = latest_micros(window, "dt"), latest_micros(recent, "dt")
         if was is not None and (now is None or now < was):
             recent = placed(batch.read("state"))
@@ -242,14 +282,63 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
         batch.write("coverage", coverage_counts(batch.read("recent"), grid, k))
         audit = batch.read("audit").unionByName(FD.late_after_publication(messages, tz))
         batch.write("audit", added(audit, ["week_start"], ["messages", "late"]))
-        batch.commit()
 
-        remove({inbox})
-        replaced.append(written & (set(before.values()) - set(batch.folders.values())))
-        written.update(set(batch.folders.values()) - set(before.values()))
-        if len(replaced) > KEPT_BATCHES:
-            remove(replaced.popleft())
+    stream = read_feed_stream(spark, landing, files_per_batch, glob).dropDuplicates(["message_id"])
+    fold_batches(stream, out, checkpoint, buckets, derive)
+
+
+def near_repeat_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ,
+                       distance_m: float = 250.0, time_days: int = 14, alert_from: int = 2,
+                       files_per_batch: int | None = None, glob: str | None = None, buckets: int = BUCKETS) -> None:
+    """Append, as incidents arrive, how many others happened near each one in the days before it.
+
+    ``index`` holds the placed incidents with their counts, in buckets by time
+    block of ``time_days``. A batch reads the blocks around its changes only, so
+    old ones rest until a late report falls into them. New and moved incidents are
+    counted; those already known get the difference that the changes near them
+    make. Each count that is new or differs is appended to ``alerts``, with
+    the number of its batch; one without a count says that the incident was withdrawn or
+    can no longer be placed. ``current_alerts`` gives the latest of each incident.
+    """
+    _use_rocksdb(spark)
+    time_s = time_days * 86400
+    block = F.floor(F.col("t") / time_s)
+
+    def bucket_of(b: Column) -> Column:
+        return F.pmod(b, F.lit(buckets)).cast("int")
+
+    def placed(winners: DataFrame) -> DataFrame:
+        found = FD.placed_incidents(FD.current_incidents(winners), tz)
+        return found.select("ref", "lat", "lon", "dt", F.unix_seconds("dt").alias("t"))
+
+    def derive(batch: _Batch, messages: DataFrame, earlier: DataFrame, winners: DataFrame) -> None:
+        old, new = placed(earlier), placed(winners)
+        gone, come = cut_lineage(old.subtract(new)), cut_lineage(new.subtract(old))
+        changes = come.withColumn("w", F.lit(1)).unionByName(gone.withColumn("w", F.lit(-1)))
+        # A change counts for incidents up to one block later; theirs and its own counts start one block earlier.
+        touched = _distinct(changes.select("t", F.explode(F.array(block, block + 1)).alias("b")), bucket_of(F.col("b")))
+        around = _distinct(changes.select("t", F.explode(F.array(block - 1, block, block + 1)).alias("b")), bucket_of(F.col("b")))
+        known = batch.read("index", around).join(gone.select("ref"), "ref", "left_anti")
+
+        others = known.select("ref", "lat", "lon", "dt", "t").unionByName(come).withColumn("w", F.lit(1))
+        counted = come.join(weight_before(come, others, distance_m, time_s), "ref", "left").select(
+            *come.columns, F.coalesce("weight", F.lit(0)).cast("long").alias("prior"), F.lit(True).alias("changed"))
+        differ = weight_before(known, changes, distance_m, time_s).where("weight != 0")
+        renewed = known.join(differ, "ref", "left").select(
+            *come.columns, (F.col("prior") + F.coalesce("weight", F.lit(0))).alias("prior"), F.col("weight").isNotNull().alias("changed"))
+        index = cut_lineage(counted.unionByName(renewed))
+        batch.write_buckets("index", index.where(bucket_of(block).isin(touched)).drop("changed"), bucket_of(block), touched)
+
+        lost = gone.join(come.select("ref"), "ref", "left_anti").select("ref", "dt", F.lit(None).cast("long").alias("prior"))
+        news = index.where("changed").select("ref", "dt", "prior").unionByName(lost)
+        batch.append("alerts", news.select(
+            F.col("ref").alias("incident_ref"), "dt", "prior", (F.col("prior") >= alert_from).alias("alert"), F.lit(batch.batch_id).cast("long").alias("batch")))
 
     stream = read_feed_stream(spark, landing, files_per_batch, glob).dropDuplicates(["message_id"])
-    q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
-    run_to_end(q)
+    fold_batches(stream, out, checkpoint, buckets, derive)
+
+
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """``incident_ref, dt, prior, alert`` as last appended for each incident that still stands."""
+    last = F.max_by(F.struct("dt", "prior", "alert"), "batch").alias("last")
+    return read_appended(spark, path, "alerts").groupBy("incident_ref").agg(last).select("incident_ref", "last.*").where("prior IS NOT NULL")

@@ -7,8 +7,9 @@ from hexwatch.functions.timefn import DEFAULT_TZ
 from hexwatch.operators import feed as FD
 from hexwatch.operators.coverage import coverage_counts, lookback
 from hexwatch.operators.panel import cell_week
+from hexwatch.plans.feed import prior_counts
 from hexwatch.sources.incidents import FEED_SCHEMA
-from hexwatch.streaming.feed_stream import feed_state, latest_commit, read_part
+from hexwatch.streaming.feed_stream import current_alerts, feed_state, latest_commit, near_repeat_alerts, read_appended, read_part
 
 
 def message(i, ref, version, day, status="new"):
@@ -52,3 +53,27 @@ def test_batches_touch_few_buckets_and_keep_tables_right(spark, tmp_path):
             assert sum(part == "state" for part, _ in changed) == 1
             assert sum(part == "panel" for part, _ in changed) <= 2 < sum(part == "panel" for part, _ in now)
         folders = now
+
+
+def test_alerts_are_appended_for_what_a_batch_changes(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    batches = [
+        # Five places, each with an incident every five days; some pairs are exactly 14 days apart or at one instant.
+        [message(i, f"r{i}", 1, i) for i in range(0, 100)] + [message(100 + i, f"s{i}", 1, i + 14) for i in range(0, 40, 5)],
+        # A late report, a correction that changes neither place nor time, and one that moves an incident.
+        [message(200, "late", 1, 11), message(211, "r11", 2, 11), message(212, "r37", 2, 60)],
+        [message(303, "r3", 2, 3, "withdrawn"), message(390, "r90", 2, 90, "withdrawn")],
+        # The withdrawn one is reported again, in the first days of all.
+        [message(403, "r3", 3, 0)],
+    ]
+    seen, before = [], {}
+    for n, batch in enumerate(batches):
+        spark.createDataFrame(batch, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        near_repeat_alerts(spark, landing, out, checkpoint, glob="*.parquet")
+        seen += batch
+        placed = FD.placed_incidents(FD.current_incidents(FD.fold_state(spark.createDataFrame(seen, FEED_SCHEMA))), DEFAULT_TZ)
+        now = {r.incident_ref: r for r in prior_counts(placed).collect()}
+        assert {r.incident_ref: r for r in current_alerts(spark, out).collect()} == now
+        news = {r.incident_ref for r in read_appended(spark, out, "alerts").where(f"batch = {n}").collect()}
+        assert news == {ref for ref in now.keys() | before.keys() if now.get(ref) != before.get(ref)}
+        before = now
