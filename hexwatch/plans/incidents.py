@@ -15,8 +15,10 @@ from hexwatch.operators import clean as C
 from hexwatch.operators import emerging as E
 from hexwatch.operators import heat as H
 from hexwatch.functions import timefn
+from hexwatch.operators.clusters import space_time_clusters as find_clusters
 from hexwatch.operators.coverage import coverage_counts as coverage_op
 from hexwatch.operators.coverage import lookback
+from hexwatch.operators.forecast import risk_forecast as forecast_risk
 from hexwatch.operators.gi_star import gi_star
 from hexwatch.operators.panel import assign_cell, assign_week, cell_week
 from hexwatch.plans import setup as S
@@ -102,6 +104,16 @@ def gi_star_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return gi_star(build_panel(spark, folder), grid=S.GRID, tz=S.TZ)
 
 
+def space_time_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's strongest cluster of the last weeks, with its chance under random weeks."""
+    return find_clusters(build_panel(spark, folder), replicates=S.PERMUTATIONS, seed=S.SEED, grid=S.GRID, tz=S.TZ)
+
+
+def risk_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected incidents of each cell in the coming week, and in eight past ones beside what happened."""
+    return forecast_risk(build_panel(spark, folder), grid=S.GRID, tz=S.TZ)
+
+
 def emerging_hindsight(spark: SparkSession, folder: str, weeks: int = 52) -> DataFrame:
     """Emerging labels of the last weeks as their maps showed them against what they would show now."""
     clean = C.clean_incidents(S.incidents_raw(spark, folder), S.TZ, keep=("REPORT_DATE",))
