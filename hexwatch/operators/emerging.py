@@ -295,14 +295,18 @@ def replay(
                     require_activity=require_activity)
 
 
-def label_history(panel: DataFrame, baseline_weeks: int = 12, recent_weeks: int = 4, tz: str = DEFAULT_TZ) -> DataFrame:
+def label_history(panel: DataFrame, baseline_weeks: int = 12, recent_weeks: int = 4, tz: str = DEFAULT_TZ,
+                  since: int | None = None) -> DataFrame:
     """``anchor_week, cell, label`` of each week that has whole windows before it, for cells with a label.
 
     Those are the panel's weeks but for the first ``baseline_weeks + recent_weeks - 1``;
-    a shorter panel has no labels yet.
+    a shorter panel has no labels yet. ``since`` leaves out weeks before an
+    instant in microseconds.
     """
     first, last = panel.agg(F.min(F.unix_micros("week_start")), F.max(F.unix_micros("week_start"))).first()
     weeks = 0 if first is None else round((last - first) / (7 * 86400e6)) + 2 - baseline_weeks - recent_weeks
+    if since is not None:
+        weeks = min(weeks, round((last or since) / (7 * 86400e6) - since / (7 * 86400e6)) + 1)
     if weeks <= 0:
         return panel.sparkSession.createDataFrame([], "anchor_week timestamp, cell string, label string")
     return filter_labels(replay(panel, last, weeks, baseline_weeks, recent_weeks, tz)).select("anchor_week", "cell", "label")

@@ -26,6 +26,7 @@ from hexwatch.functions import grid as G
 from hexwatch.functions.timefn import DEFAULT_TZ, latest_micros
 from hexwatch.operators import feed as FD
 from hexwatch.operators.coverage import coverage_counts, lookback
+from hexwatch.operators.emerging import label_history
 from hexwatch.operators.pairs import weight_before
 from hexwatch.operators.panel import cell_week
 from hexwatch.session import cut_lineage
@@ -37,6 +38,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 #: Buckets of the incident state (by reference) and of the panel (by week).
 BUCKETS = 64
 
+WEEK_US = 7 * 86400 * 10**6
+
 #: Replaced buckets stay readable for so many further micro-batches.
 KEPT_BATCHES = 3
 
@@ -45,6 +48,7 @@ PARTS = {
     "state": "message_id long, incident_ref string, version int, status string, received_at timestamp, occurrence_date date, "
              "occurrence_time string, offense string, latitude double, longitude double",
     "panel": "cell string, week_start timestamp, count long",
+    "labels": "anchor_week timestamp, cell string, label string",
     "recent": "ref string, lat double, lon double, dt timestamp, category string",
     "coverage": "cell string, coverage long",
     "audit": "week_start timestamp, messages long, late long",
@@ -114,9 +118,14 @@ def _ref_bucket(buckets: int) -> Column:
     return F.pmod(F.hash("incident_ref"), F.lit(buckets))
 
 
-def _week_bucket(buckets: int) -> Column:
+def _week_bucket(buckets: int, week: str = "week_start") -> Column:
     """Weeks take turns, so a batch of recent incidents touches few buckets."""
-    return F.pmod(F.round(F.unix_seconds("week_start") / (7 * 86400)).cast("int"), F.lit(buckets))
+    return F.pmod(F.round(F.unix_micros(week) / WEEK_US).cast("int"), F.lit(buckets))
+
+
+def _buckets_between(first: int, last: int, buckets: int) -> list[int]:
+    """The buckets of all weeks from one week's start to another's, in microseconds."""
+    return sorted({i % buckets for i in range(round(first / WEEK_US), round(last / WEEK_US) + 1)})
 
 
 def _distinct(df: DataFrame, bucket: Column) -> list[int]:
@@ -245,6 +254,8 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
     * ``panel``: the touched references' old counts are taken away and their new
       ones added, in the buckets of those weeks only (corrections move,
       withdrawals leave, zero counts are dropped);
+    * ``labels`` has each week's emerging cells as soon as the week is there. A change
+      can alter the labels of its own week and all later ones, which are renewed;
     * ``recent`` holds the incidents of the last ``recent_days``, from which
       ``coverage`` follows. Older ones are evicted. If a correction moves the
       latest incident back in time, the window is filled again from ``state``;
@@ -263,13 +274,22 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
     def added(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
+    def relabel(batch: _Batch, first: int, last: int) -> None:
+        panel = batch.read("panel")
+        weeks = _buckets_between(first, max(last, latest_micros(panel, "week_start") or last), buckets)
+        settled = batch.read("labels", weeks).where(F.unix_micros("anchor_week") < first)
+        batch.write_buckets("labels", settled.unionByName(label_history(panel, tz=tz, since=first)), _week_bucket(buckets, "anchor_week"), weeks)
+
     def derive(batch: _Batch, messages: DataFrame, earlier: DataFrame, winners: DataFrame) -> None:
         moved = counts(winners, 1).unionByName(counts(earlier, -1))
         moved = added(moved, ["cell", "week_start"], ["count"]).filter("count != 0").persist()
         weeks = _distinct(moved, _week_bucket(buckets))
         panel = added(batch.read("panel", weeks).unionByName(moved), ["cell", "week_start"], ["count"]).filter("count != 0")
         batch.write_buckets("panel", panel, _week_bucket(buckets), weeks)
+        first, last = moved.agg(F.min(F.unix_micros("week_start")), F.max(F.unix_micros("week_start"))).first()
         moved.unpersist()
+        if first is not None:
+            relabel(batch, first, last)
 
         window = batch.read("recent")
         refs = messages.select(F.col("incident_ref").alias("ref")).distinct()

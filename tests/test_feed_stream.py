@@ -6,6 +6,7 @@ from hexwatch.functions.grid import DEFAULT_GRID
 from hexwatch.functions.timefn import DEFAULT_TZ
 from hexwatch.operators import feed as FD
 from hexwatch.operators.coverage import coverage_counts, lookback
+from hexwatch.operators.emerging import label_history
 from hexwatch.operators.panel import cell_week
 from hexwatch.plans.feed import prior_counts
 from hexwatch.sources.incidents import FEED_SCHEMA
@@ -77,3 +78,26 @@ def test_alerts_are_appended_for_what_a_batch_changes(spark, tmp_path):
         news = {r.incident_ref for r in read_appended(spark, out, "alerts").where(f"batch = {n}").collect()}
         assert news == {ref for ref in now.keys() | before.keys() if now.get(ref) != before.get(ref)}
         before = now
+
+
+def test_weeks_are_labelled_as_they_come(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    batches = [
+        # 18 weeks, with more incidents in the last ones.
+        [message(i, f"r{i}", 1, i % 126) for i in range(0, 300, 2)] + [message(1000 + i, f"s{i}", 1, 105 + i) for i in range(20)],
+        # Two more weeks, and a late report for a week that had labels.
+        [message(2000 + i, f"t{i}", 1, 126 + i) for i in range(12)] + [message(2100, "late", 1, 122)],
+        # The last week's incidents are withdrawn.
+        [message(3000 + i, f"t{i}", 2, 126 + i, "withdrawn") for i in range(7, 12)],
+    ]
+    weeks, folders = [], []
+    for batch in batches:
+        spark.createDataFrame(batch, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        feed_state(spark, landing, out, checkpoint, glob="*.parquet")
+        labels = read_part(spark, out, "labels")
+        assert rows(labels) == rows(label_history(read_part(spark, out, "panel")))
+        weeks.append({r.anchor_week for r in labels.collect()})
+        folders.append({k: v for k, v in latest_commit(spark, out)[1].items() if k[0] == "labels"})
+    assert len(weeks[0]) == 3 and len(weeks[1]) == 5 and len(weeks[2]) == 4
+    # Labels of weeks before the late report stay where they were.
+    assert sum(folders[1].get(k) == v for k, v in folders[0].items()) == 2
