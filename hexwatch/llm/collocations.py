@@ -52,9 +52,9 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 
 def _in_language(word: np.ndarray, language: pa.Array, row: np.ndarray) -> np.ndarray:
-    """Hashes of words that differ by language."""
+    """Hashes of words that differ by language. The language is mixed once more, as it may be a word itself."""
     data, borders = utf8(language)
-    return mix(word ^ StringHashes(data).of(borders[:-1], borders[1:])[row])
+    return mix(word ^ mix(StringHashes(data).of(borders[:-1], borders[1:]))[row])
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

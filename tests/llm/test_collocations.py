@@ -52,6 +52,14 @@ def test_equals_plain_counting(spark):
     assert found(spark, docs) == brute_force(docs)
 
 
+def test_words_that_are_language_names(spark):
+    """Made up for the test: each language's texts hold the names of all languages as words."""
+    rng = random.Random(3)
+    names = ["de", "en", "und", "fr"]
+    docs = [(lang, " ".join(rng.choices(names, k=60))) for lang in names for _ in range(5)]
+    assert found(spark, docs) == brute_force(docs)
+
+
 def test_several_tries_full_filters_and_short_lists(spark, monkeypatch):
     for name, value in {"TRIE_PHRASES": 200, "FILTER_BITS": 7, "GATHERED": 300, "TOP": 25}.items():
         monkeypatch.setattr(collocations, name, value)
