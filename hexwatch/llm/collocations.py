@@ -6,16 +6,17 @@ triples whose pairs are both frequent. In these passes a word is known by 32
 bits and counts stop at ``LEAST``: their totals say which phrases may reach
 ``LEAST``, and leave none out.
 
-These candidates go to all tasks as a double-array trie, in slices of bounded
-size. A task moves all positions of its texts through the trie at once, word by
-word, and counts the states that end a phrase; the sums over all tasks are the
-frequencies.
+These candidates are dealt into slices of bounded size by their first two words,
+and so are the places of the texts where one may begin. A task makes a
+double-array trie of a slice's candidates, moves many places through it at
+once, word by word, and counts the states that end a phrase. However many
+candidates there are, that takes one more pass over the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ LEAST = 10
 SHARE = 50
 #: Phrases listed for a language.
 TOP = 2000
-#: Phrases in one trie; more take further tries, each with its own pass over the texts.
-TRIE_PHRASES = 1 << 18
+#: Phrases in one trie, about; more take further tries.
+TRIE_PHRASES = 1 << 16
 #: Keys that a task gathers before it passes them on.
 GATHERED = 1 << 21
 #: Bits of the filters for frequent words and pairs. Their size is fixed; a fuller one lets more candidates through.
@@ -244,46 +245,121 @@ class Trie:
         slot[0] = free[0]
         return slot, base
 
-    def count(self, key: np.ndarray, joined: np.ndarray, at: np.ndarray, total: np.ndarray) -> None:
-        """Add the phrases that start at positions ``at`` of some words to ``total``, by number."""
+    def count(self, key: np.ndarray, joined: np.ndarray, at: np.ndarray, total: np.ndarray, times: np.ndarray | None = None) -> None:
+        """Add the phrases that start at positions ``at`` of some words to ``total``, by number. Each position counts once, or so many ``times``."""
         state = np.full(len(at), self.root, dtype=np.int32)
+        times = np.ones(len(at), dtype=np.int64) if times is None else times
         for word in range(3):
             if word:
                 on = joined[at + word - 1]
-                at, state = at[on], state[on]
+                at, state, times = at[on], state[on], times[on]
             code = np.minimum(np.searchsorted(self.vocabulary, key[at + word]), len(self.vocabulary) - 1)
             on = self.vocabulary[code] == key[at + word]
-            at, state, code = at[on], state[on], code[on]
+            at, state, code, times = at[on], state[on], code[on], times[on]
             for shift in (16, 8, 0):
                 to = self.base[state] + (code >> shift & 255)
                 on = self.check[to] == state
-                at, state, code = at[on], to[on], code[on]
+                at, state, code, times = at[on], to[on], code[on], times[on]
             phrase = self.phrase[state]
-            total += np.bincount(phrase[phrase >= 0], minlength=len(total))
+            np.add.at(total, phrase[phrase >= 0], times[phrase >= 0])
 
 
-def _counted(texts: DataFrame, phrases: DataFrame, slices: int, part: int, work: Workspace) -> DataFrame:
-    """The ``phrases`` whose first word falls in one slice, with the number of their occurrences, ``a``."""
-    phrases = phrases.where(F.pmod("first", F.lit(slices)) == part)
-    rows = phrases.select("size", "first", "second", "third").distinct().toArrow()
-    if not rows.num_rows:
-        return phrases.withColumn("a", F.lit(0).cast("long"))
-    keys = np.stack([rows[c].fill_null(0).to_numpy().view(np.uint64) for c in ("first", "second", "third")], axis=1)
-    trie = texts.sparkSession.sparkContext.broadcast((Trie(keys, rows["size"].to_numpy()), keys.view(np.int64)))
+def _phrase_key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """One hash for the words of a phrase; ``third`` is 0 in those of two words."""
+    return mix(first ^ mix(second ^ mix(third)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, keys = trie.value
-        total = np.zeros(len(keys), dtype=np.int64)
+
+def _dealt(words: np.ndarray, n: np.ndarray, slices: int, kind: int) -> pa.RecordBatch:
+    """Three rows of word keys and their counts as ``DEALT``: one row for each slice, in which they are arrays."""
+    part = (mix(words[0] ^ mix(words[1])) % np.uint64(slices)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, first = np.unique(part[order], return_index=True)
+    borders = pa.array(np.append(first, len(part)).astype(np.int32))
+    arrays = [pa.ListArray.from_arrays(borders, pa.array(c[order].view(np.int64))) for c in (*words, n)]
+    return pa.RecordBatch.from_arrays([pa.array(2 * found + kind), *arrays], names=["place", "first", "second", "third", "n"])
+
+
+DEALT = "place long, first array<long>, second array<long>, third array<long>, n array<long>"
+
+
+def _windows(texts: DataFrame, known: Broadcast, slices: int) -> DataFrame:
+    """Words in a row that may begin with a phrase whose key is ``known``, and how often a task met them, as ``DEALT``.
+
+    ``third`` is 0 unless all three may be a phrase.
+    """
+
+    def distinct(held: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(held, axis=1)
+        words = words[:, np.argsort(_phrase_key(*words))]
+        first = np.flatnonzero(np.append(True, (words[:, 1:] != words[:, :-1]).any(axis=0)))
+        return _dealt(words[:, first], np.diff(np.append(first, words.shape[1])), slices, 1)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for key, joined in _words(batches):
-            own.count(key, joined, np.flatnonzero(key.view(np.int64) % slices == part), total)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([*(pa.array(keys[found, i]) for i in range(3)), pa.array(total[found])], names=["first", "second", "last", "a"])
+            at = np.flatnonzero(joined)
+            at = at[_passes(known, _phrase_key(key[at], key[at + 1], np.zeros(len(at), np.uint64)))]
+            third = np.where(joined[at + 1], key[np.minimum(at + 2, len(key) - 1)], np.uint64(0))
+            third[~_passes(known, _phrase_key(key[at], key[at + 1], third))] = 0
+            held.append(np.stack([key[at], key[at + 1], third]))
+            size += len(at)
+            if size >= GATHERED:
+                yield distinct(held)
+                held, size = [], 0
+        if size:
+            yield distinct(held)
+
+    return texts.mapInArrow(windows, DEALT)
+
+
+def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``first, second, third, a`` of the phrases found, from rows in order of ``place``: each slice's phrases, then its windows."""
+
+    def rows() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for i, place in enumerate(batch.column("place").to_pylist()):
+                *words, n = (batch.column(c)[i].values.to_numpy() for c in ("first", "second", "third", "n"))
+                yield place, np.stack(words, axis=1).view(np.uint64), n
+
+    for _, parts in groupby(rows(), key=lambda row: row[0] // 2):
+        phrases, trie = [], None
+        for place, words, n in parts:
+            if place % 2 == 0:
+                phrases.append(words)
+            elif phrases:
+                if trie is None:
+                    keys = np.concatenate(phrases)
+                    trie, total = Trie(keys, np.where(keys[:, 2] == 0, 2, 3)), np.zeros(len(keys), dtype=np.int64)
+                joined = np.stack([np.ones(len(n), bool), words[:, 2] != 0, np.zeros(len(n), bool)], axis=1)
+                trie.count(words.ravel(), joined.ravel(), 3 * np.arange(len(n)), total, n)
+        if trie is not None:
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([*(pa.array(k.view(np.int64)) for k in keys[found].T.copy()), pa.array(total[found])], names=["first", "second", "third", "a"])
+
+
+def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The ``phrases`` that occur ``LEAST`` times, with the number of their occurrences, ``a``.
+
+    The texts are read once. Their windows go to the slice that holds the
+    phrases with the same two first words, where a trie finds them.
+    """
+    slices = max(2 * texts.sparkSession.sparkContext.defaultParallelism, -(-phrases.count() // TRIE_PHRASES))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.stack([batch.column(c).to_numpy().view(np.uint64) for c in ("first", "second", "third")]) for batch in batches if batch.num_rows)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_arrays([pa.array(_phrase_key(*w).view(np.int64))], names=["key"]) for w in words(batches))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt(w, np.zeros(w.shape[1], np.int64), slices, 0) for w in words(batches))
 
-    a = texts.mapInArrow(count, "first long, second long, last long, a long").groupBy("first", "second", "last").agg(F.sum("a").alias("a"))
-    counted = phrases.withColumn("last", F.coalesce("third", F.lit(0))).join(a.where(F.col("a") >= LEAST), ["first", "second", "last"]).drop("last")
-    counted = work.keep(counted, f"counted-{part}")
-    trie.unpersist()
-    return counted
+    keys = phrases.select("first", "second", F.coalesce("third", F.lit(0)).alias("third")).distinct()
+    rows = keys.mapInArrow(dealt, DEALT).unionByName(_windows(texts, _filter(keys.mapInArrow(hashed, "key long")), slices))
+    rows = rows.repartition(slices, F.floor(F.col("place") / 2)).sortWithinPartitions("place")
+    a = rows.mapInArrow(_count_slices, "first long, second long, third long, a long").where(F.col("a") >= LEAST)
+    counted = phrases.withColumn("last", F.coalesce("third", F.lit(0))).join(a.withColumnRenamed("third", "last"), ["first", "second", "last"])
+    return counted.drop("last")
 
 
 def _score(l: str, r: str) -> Column:
@@ -308,8 +384,7 @@ def collocations(docs: DataFrame) -> DataFrame:
     words = work.keep(every.where(F.col("n") >= LEAST).mapInArrow(_keyed, "lang string, word string, n long, key long"), "frequent")
 
     phrases = work.keep(candidates(texts, words, work), "candidates")
-    slices = max(1, -(-phrases.count() // TRIE_PHRASES))
-    counted = reduce(DataFrame.unionByName, (_counted(texts, phrases, slices, i, work) for i in range(slices)))
+    counted = work.keep(count_phrases(texts, phrases), "counted")
 
     one = words.select("key", F.col("n").alias("f"))
     two = counted.where("size = 2").select("first", "second", F.col("a").alias("f"))

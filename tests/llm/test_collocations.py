@@ -67,6 +67,23 @@ def test_several_tries_full_filters_and_short_lists(spark, monkeypatch):
     assert found(spark, docs) == brute_force(docs, top=25)
 
 
+def test_more_tries_read_the_texts_no_more_often(spark, monkeypatch):
+    def rows_read(trie_phrases):
+        read = spark.sparkContext.accumulator(0)
+
+        def reading(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        monkeypatch.setattr(collocations, "TRIE_PHRASES", trie_phrases)
+        docs = spark.createDataFrame(made_up(), "lang string, text string").mapInArrow(reading, "lang string, text string")
+        collocations.collocations(docs).collect()
+        return read.value
+
+    assert rows_read(20) == rows_read(1 << 18) > 0
+
+
 def test_trie_counts_phrases():
     rng = np.random.default_rng(1)
     keys = rng.integers(1, 400, (30_000, 3)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
