@@ -34,7 +34,7 @@ SHARE = 50
 #: Phrases listed for a language.
 TOP = 2000
 #: Phrases in one trie, about; more take further tries.
-TRIE_PHRASES = 1 << 16
+TRIE_PHRASES = 1 << 15
 #: Keys that a task gathers before it passes them on.
 GATHERED = 1 << 21
 #: Bits of the filters for frequent words and pairs. Their size is fixed; a fuller one lets more candidates through.
@@ -303,7 +303,7 @@ def _windows(texts: DataFrame, known: Broadcast, slices: int) -> DataFrame:
             third[~_passes(known, _phrase_key(key[at], key[at + 1], third))] = 0
             held.append(np.stack([key[at], key[at + 1], third]))
             size += len(at)
-            if size >= GATHERED:
+            if size >= GATHERED // 4:
                 yield distinct(held)
                 held, size = [], 0
         if size:
@@ -343,7 +343,7 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     The texts are read once. Their windows go to the slice that holds the
     phrases with the same two first words, where a trie finds them.
     """
-    slices = max(2 * texts.sparkSession.sparkContext.defaultParallelism, -(-phrases.count() // TRIE_PHRASES))
+    slices = max(8 * texts.sparkSession.sparkContext.defaultParallelism, -(-phrases.count() // TRIE_PHRASES))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (np.stack([batch.column(c).to_numpy().view(np.uint64) for c in ("first", "second", "third")]) for batch in batches if batch.num_rows)
