@@ -7,7 +7,7 @@ however long a chain is, so the rounds grow with the logarithm of the graph
 and all of them together cost little more than the first. Walking back through
 the picks then gives each node its component.
 
-Each round is checkpointed in the shared checkpoint folder, so a lost executor
+Each round is stored in the shared checkpoint folder, so a lost executor
 replays one round. Every step is a join or a grouped minimum: no component is
 ever gathered into one task.
 """
@@ -17,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexwatch.session import cut_lineage
+from hexwatch.session import stored_copy as cut_lineage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "a", dst: str = "b") -> DataFrame:
     """``id, component`` (the smallest id of its component) for every node."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    e = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")
+    e = cut_lineage(e.select(both).select("e.*").distinct())
     picks: list[DataFrame] = []
     while not e.isEmpty():
 
