@@ -58,7 +58,7 @@ def test_long_path_takes_few_rounds(spark, monkeypatch):
 def test_estimated_size_does_not_grow_with_the_rounds(spark):
     ids = random.Random(3).sample(range(10**6), 300)
     got = connected_components(spark.createDataFrame([(i,) for i in ids], "id long"), spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
-    assert got._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bitLength() < 40
+    assert got._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 40
 
 
 def test_no_edges_and_no_nodes(spark):
