@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hexwatch.functions import timefn
 from hexwatch.operators import emerging as E
 from hexwatch.operators.heat import latest_week
+from hexwatch.plans.segments import map_layers
 
 TZ = "America/Toronto"
 ANCHOR = date(2025, 6, 30)
@@ -69,3 +70,10 @@ def test_dormant_cells_are_persistent_only_without_the_activity_rule(spark):
     assert strict["9:1:1"] == "None"
     assert loose["9:1:1"] == "Persistent"
     assert strict["9:1:0"] == loose["9:1:0"] == "Persistent"
+
+
+def test_layers_of_segments_count_the_weeks_once(spark):
+    tagged = spark.createDataFrame([("all", 43.7, -79.4, datetime(2024, 1, 1, 12), "Theft")], "segment string, lat double, lon double, dt timestamp, category string")
+    layers = map_layers(tagged)
+    assert "weekday" not in layers._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.layer for r in layers.collect()} == {"heat", "attention"}
