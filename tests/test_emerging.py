@@ -72,6 +72,22 @@ def test_dormant_cells_are_persistent_only_without_the_activity_rule(spark):
     assert strict["9:1:0"] == loose["9:1:0"] == "Persistent"
 
 
+def test_labels_of_many_weeks_add_up_their_statistics_once(spark, tmp_path):
+    weeks = [datetime(2024, 1, 1, 5) + timedelta(days=7 * i) for i in range(0, 9)]
+    rows = [(f"9:{i % 4}:0", w, w) for i in range(12) for w in weeks]
+    spark.createDataFrame(rows, "cell string, week_start timestamp, report_week timestamp").write.parquet(str(tmp_path / "incidents"))
+    incidents = spark.read.parquet(str(tmp_path / "incidents"))
+    latest = timefn.latest_micros(incidents, "week_start")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    panel = incidents.groupBy("cell", "week_start").count()
+    assert "_sumsq" not in plan(E.replay(panel, latest, 3))
+    # Both maps of a week start from one count of the incidents.
+    assert "parquet" not in plan(E.hindsight(incidents, latest, 3))
+
+
 def test_layers_of_segments_count_the_weeks_once(spark):
     tagged = spark.createDataFrame([("all", 43.7, -79.4, datetime(2024, 1, 1, 12), "Theft")], "segment string, lat double, lon double, dt timestamp, category string")
     layers = map_layers(tagged)
