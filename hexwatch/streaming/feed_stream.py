@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hexwatch.functions import grid as G
 from hexwatch.functions.timefn import DEFAULT_TZ, latest_micros
@@ -69,8 +69,24 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | N
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap."""
+    """Keep large streaming state off the JVM heap, and write only what a micro-batch changes in it."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def start_with_partitions(writer: DataStreamWriter, spark: SparkSession, most: int) -> StreamingQuery:
+    """Start a stream whose state has at most ``most`` partitions.
+
+    Each partition is opened and committed in every micro-batch, however few rows
+    it gets. A checkpoint keeps the number that it was begun with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), most)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -149,6 +165,12 @@ class _Batch:
         df.write.mode("errorifexists").parquet(f"{self.path}/{self.name}/{part}")
         self.folders[part, 0] = f"{self.name}/{part}"
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows from which several steps of this batch start, computed once. They are removed after the commit."""
+        path = f"{self.path}/{self.name}/work/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, part: str, df: DataFrame) -> None:
         """Add rows to a part that only grows (see ``read_appended``)."""
         df.write.mode("errorifexists").parquet(f"{self.path}/{self.name}/{part}")
@@ -222,9 +244,7 @@ def fold_batches(stream: DataFrame, out: str, checkpoint: str, buckets: int,
             return
         batch = _Batch(spark, out, batch_id, before)
         # The stream's rows are read once; all steps below start from this copy.
-        inbox = f"{batch.name}/messages"
-        arrived.drop("description").write.mode("errorifexists").parquet(f"{out}/{inbox}")
-        messages = spark.read.schema(PARTS["state"]).parquet(f"{out}/{inbox}")
+        messages = batch.keep("messages", arrived.drop("description"))
         refs = messages.select("incident_ref").distinct()
 
         touched = _distinct(messages, _ref_bucket(buckets))
@@ -234,13 +254,19 @@ def fold_batches(stream: DataFrame, out: str, checkpoint: str, buckets: int,
                batch.read("state", touched).join(refs, "incident_ref", "left_semi"))
         batch.commit()
 
-        remove({inbox})
+        remove({f"{batch.name}/work"})
         replaced.append(written & (set(before.values()) - set(batch.folders.values())))
         written.update(set(batch.folders.values()) - set(before.values()))
         if len(replaced) > KEPT_BATCHES:
             remove(replaced.popleft())
 
-    run_to_end(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start())
+    run_to_end(start_with_partitions(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), spark, buckets))
+
+
+def placed_before_and_after(batch: _Batch, earlier: DataFrame, winners: DataFrame, tz: str) -> DataFrame:
+    """The incidents that a batch's references placed before it, with ``n`` -1, and those after it, with ``n`` 1."""
+    was, now = (FD.placed_incidents(FD.current_incidents(x), tz) for x in (earlier, winners))
+    return batch.keep("placed", now.withColumn("n", F.lit(1)).unionByName(was.withColumn("n", F.lit(-1))))
 
 
 def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz: str = DEFAULT_TZ,
@@ -268,9 +294,6 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
     def placed(winners: DataFrame) -> DataFrame:
         return FD.placed_incidents(FD.current_incidents(winners), tz)
 
-    def counts(winners: DataFrame, sign: int) -> DataFrame:
-        return cell_week(placed(winners), grid, tz).select("cell", "week_start", (F.col("count") * sign).alias("count"))
-
     def added(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
@@ -281,19 +304,19 @@ def feed_state(spark: SparkSession, landing: str, out: str, checkpoint: str, tz:
         batch.write_buckets("labels", settled.unionByName(label_history(panel, tz=tz, since=first)), _week_bucket(buckets, "anchor_week"), weeks)
 
     def derive(batch: _Batch, messages: DataFrame, earlier: DataFrame, winners: DataFrame) -> None:
-        moved = counts(winners, 1).unionByName(counts(earlier, -1))
-        moved = added(moved, ["cell", "week_start"], ["count"]).filter("count != 0").persist()
+        points = placed_before_and_after(batch, earlier, winners, tz)
+        counts = cell_week(points, grid, tz, by=["n"]).withColumn("count", F.col("count") * F.col("n"))
+        moved = batch.keep("moved", added(counts, ["cell", "week_start"], ["count"]).filter("count != 0"))
         weeks = _distinct(moved, _week_bucket(buckets))
         panel = added(batch.read("panel", weeks).unionByName(moved), ["cell", "week_start"], ["count"]).filter("count != 0")
         batch.write_buckets("panel", panel, _week_bucket(buckets), weeks)
         first, last = moved.agg(F.min(F.unix_micros("week_start")), F.max(F.unix_micros("week_start"))).first()
-        moved.unpersist()
         if first is not None:
             relabel(batch, first, last)
 
         window = batch.read("recent")
         refs = messages.select(F.col("incident_ref").alias("ref")).distinct()
-        recent = window.join(refs, "ref", "left_anti").unionByName(placed(winners))
+        recent = window.join(refs, "ref", "left_anti").unionByName(points.where("n = 1").drop("n"))
         was, now = latest_micros(window, "dt"), latest_micros(recent, "dt")
         if was is not None and (now is None or now < was):
             recent = placed(batch.read("state"))

@@ -101,3 +101,18 @@ def test_weeks_are_labelled_as_they_come(spark, tmp_path):
     assert len(weeks[0]) == 3 and len(weeks[1]) == 5 and len(weeks[2]) == 4
     # Labels of weeks before the late report stay where they were.
     assert sum(folders[1].get(k) == v for k, v in folders[0].items()) == 2
+
+
+def test_a_batch_opens_no_more_state_than_there_are_buckets(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    spark.createDataFrame([message(i, f"r{i}", 1, i) for i in range(10)], FEED_SCHEMA).coalesce(1).write.parquet(landing)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        near_repeat_alerts(spark, landing, out, checkpoint, glob="*.parquet", buckets=3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(p.name.isdigit() for p in (tmp_path / "checkpoint/state/0").iterdir()) == 3
+    # What the batch's steps shared is gone after the commit.
+    assert current_alerts(spark, out).count() == 10 and not list((tmp_path / "out").glob("*/work"))
