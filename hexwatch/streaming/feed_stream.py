@@ -29,7 +29,6 @@ from hexwatch.operators.coverage import coverage_counts, lookback
 from hexwatch.operators.emerging import label_history
 from hexwatch.operators.pairs import weight_before
 from hexwatch.operators.panel import cell_week
-from hexwatch.session import cut_lineage
 from hexwatch.sources.incidents import FEED_SCHEMA
 from hexwatch.sources.tables import _fs
 
@@ -350,14 +349,11 @@ def near_repeat_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
     def bucket_of(b: Column) -> Column:
         return F.pmod(b, F.lit(buckets)).cast("int")
 
-    def placed(winners: DataFrame) -> DataFrame:
-        found = FD.placed_incidents(FD.current_incidents(winners), tz)
-        return found.select("ref", "lat", "lon", "dt", F.unix_seconds("dt").alias("t"))
-
     def derive(batch: _Batch, messages: DataFrame, earlier: DataFrame, winners: DataFrame) -> None:
-        old, new = placed(earlier), placed(winners)
-        gone, come = cut_lineage(old.subtract(new)), cut_lineage(new.subtract(old))
-        changes = come.withColumn("w", F.lit(1)).unionByName(gone.withColumn("w", F.lit(-1)))
+        # An incident that stayed as it was adds up to nothing.
+        points = placed_before_and_after(batch, earlier, winners, tz).groupBy("ref", "lat", "lon", "dt").agg(F.sum("n").alias("w"))
+        changes = batch.keep("changes", points.where("w != 0").select("ref", "lat", "lon", "dt", F.unix_seconds("dt").alias("t"), "w"))
+        come, gone = (changes.where(F.col("w") == w).drop("w") for w in (1, -1))
         # A change counts for incidents up to one block later; theirs and its own counts start one block earlier.
         touched = _distinct(changes.select("t", F.explode(F.array(block, block + 1)).alias("b")), bucket_of(F.col("b")))
         around = _distinct(changes.select("t", F.explode(F.array(block - 1, block, block + 1)).alias("b")), bucket_of(F.col("b")))
@@ -369,7 +365,7 @@ def near_repeat_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
         differ = weight_before(known, changes, distance_m, time_s).where("weight != 0")
         renewed = known.join(differ, "ref", "left").select(
             *come.columns, (F.col("prior") + F.coalesce("weight", F.lit(0))).alias("prior"), F.col("weight").isNotNull().alias("changed"))
-        index = cut_lineage(counted.unionByName(renewed))
+        index = batch.keep("index", counted.unionByName(renewed))
         batch.write_buckets("index", index.where(bucket_of(block).isin(touched)).drop("changed"), bucket_of(block), touched)
 
         lost = gone.join(come.select("ref"), "ref", "left_anti").select("ref", "dt", F.lit(None).cast("long").alias("prior"))
